@@ -21,10 +21,9 @@ from coursepulse import SITE_ZONE
 MIN_TOKENS = 11
 """A line needs tokens 0 to 10 to carry an address, a time, a size and a URL."""
 
-LOG_TIME_SHAPE = (
-    r"\A([0-9]{2})/([0-9]{2})/([0-9]{4}):([0-9]{2}):([0-9]{2}):([0-9]{2}) ([+-])([0-9]{2})([0-9]{2})\z"
-)
-"""Exact shape of a bracketed time, ``dd/MM/yyyy:HH:mm:ss +HHMM``, with a group per field."""
+LOG_TIME_SHAPE = r"\A[0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}\z"
+"""Exact shape of a bracketed time, ``dd/MM/yyyy:HH:mm:ss +HHMM``: two-digit fields,
+four-digit year, signed four-digit offset."""
 
 MAX_OFFSET_MINUTES = 18 * 60
 """Largest UTC offset a time may carry (the range of ``java.time.ZoneOffset``)."""
@@ -74,28 +73,36 @@ def bracketed(text: Column) -> Column:
     return F.regexp_extract(text, r"(?s)\A[^\[]*\[(.*)\][^\]]*\z", 1)
 
 
-def _epoch_seconds(raw_time: Column) -> Column:
-    """Epoch seconds of a bracketed log time, or null when it is not a real instant.
+def log_time_fields(raw_time: Column) -> Column:
+    """The fields of a bracketed log time as an array of text, or null when its shape is wrong.
 
-    The fields are taken apart by the shape pattern; ``try_make_timestamp_ntz``
-    rejects impossible dates such as ``31/02`` or hour 24. The instant is then
-    plain arithmetic (days since 1970 * 86400 + time of day - offset), because
-    Spark's timestamp arithmetic on local date-times consults the session time
-    zone and would move times that fall into its daylight-saving gap.
+    ``[01/03/2024:09:00:00 +0800]`` gives ``['01', '03', '2024', '09', '00', '00', '+0800']``.
     """
     inner = bracketed(raw_time)
-    part = [F.regexp_extract(inner, LOG_TIME_SHAPE, i) for i in range(1, 10)]
-    day, month, year, hour, minute, second, sign, off_h, off_m = part
-    as_int = [p.try_cast("int") for p in (year, month, day, hour, minute, second, off_h, off_m)]
-    year_i, month_i, day_i, hour_i, minute_i, second_i, off_h_i, off_m_i = as_int
-    local = F.try_make_timestamp_ntz(year_i, month_i, day_i, hour_i, minute_i, second_i)
-    offset = off_h_i * 60 + off_m_i
-    signed = F.when(sign == "-", -offset).otherwise(offset)
-    ok = inner.rlike(LOG_TIME_SHAPE) & (second_i < 60) & (off_m_i < 60) & (offset <= MAX_OFFSET_MINUTES)
-    days = F.datediff(F.make_date(year_i, month_i, day_i), F.lit("1970-01-01").cast("date"))
-    clock = hour_i * 3600 + minute_i * 60 + second_i
-    epoch = days.cast("bigint") * 86400 + clock - signed * 60
-    return F.when(ok & local.isNotNull(), epoch)
+    return F.when(inner.rlike(LOG_TIME_SHAPE), F.split(inner, "[/: ]", -1))
+
+
+def epoch_from_fields(fields: Column) -> Column:
+    """Epoch seconds of the fields of :func:`log_time_fields`, or null when they name no
+    real instant (``31/02``, hour 24, second 60, an offset beyond 18 hours).
+
+    ``try_make_timestamp_ntz`` checks the calendar; the instant itself is plain
+    arithmetic (days since 1970 * 86400 + time of day - offset), because Spark's
+    timestamp arithmetic on local date-times consults the session time zone and
+    would move times that fall into its daylight-saving gap.
+    """
+    num = [F.get(fields, i).try_cast("int") for i in range(6)]
+    day, month, year, hour, minute, second = num
+    offset_text = F.get(fields, 6)
+    off_h = F.substring(offset_text, 2, 2).try_cast("int")
+    off_m = F.substring(offset_text, 4, 2).try_cast("int")
+    offset = off_h * 60 + off_m
+    signed = F.when(offset_text.startswith("-"), -offset).otherwise(offset)
+    local = F.try_make_timestamp_ntz(year, month, day, hour, minute, second)
+    days = F.unix_date(local.cast("date")).cast("bigint")
+    epoch = days * 86400 + hour * 3600 + minute * 60 + second - signed * 60
+    ok = local.isNotNull() & (second < 60) & (off_m < 60) & (offset <= MAX_OFFSET_MINUTES)
+    return F.when(ok, epoch)
 
 
 def log_instant(raw_time: Column) -> Column:
@@ -106,7 +113,7 @@ def log_instant(raw_time: Column) -> Column:
     one-digit fields and ``+08:00`` offsets are all null. The result does not
     depend on the session time zone.
     """
-    return F.timestamp_seconds(_epoch_seconds(raw_time))
+    return F.timestamp_seconds(epoch_from_fields(log_time_fields(raw_time)))
 
 
 def wall_clock(instant: Column, zone: str = SITE_ZONE) -> Column:
@@ -153,10 +160,20 @@ def url_parts(url: Column) -> Column:
     return F.split(F.regexp_replace(single, r"/+\z", ""), "/", -1)
 
 
+def ip_octets(ip: Column) -> Column:
+    """The four dot-separated groups of an IPv4 address as text, or null unless ``ip`` is
+    exactly four groups of 1 to 3 digits (each group's range is checked by :func:`ip_number_from_octets`)."""
+    return F.when(ip.rlike(IPV4_SHAPE), F.split(ip, "[.]", -1))
+
+
+def ip_number_from_octets(octets: Column) -> Column:
+    """``a*2^24 + b*2^16 + c*2^8 + d`` from the groups of :func:`ip_octets`; null when a group
+    exceeds 255."""
+    a, b, c, d = [F.get(octets, i).cast("bigint") for i in range(4)]
+    in_range = F.greatest(a, b, c, d) <= 255
+    return F.when(in_range, a * 16777216 + b * 65536 + c * 256 + d)
+
+
 def ip_number(ip: Column) -> Column:
-    """An IPv4 address as ``a*2^24 + b*2^16 + c*2^8 + d``; null unless it is exactly
-    four dot-separated groups of 1 to 3 digits, each at most 255."""
-    octets = [F.regexp_extract(ip, IPV4_SHAPE, i).try_cast("bigint") for i in range(1, 5)]
-    valid = ip.rlike(IPV4_SHAPE) & (F.greatest(*octets) <= 255)
-    number = octets[0] * 16777216 + octets[1] * 65536 + octets[2] * 256 + octets[3]
-    return F.when(valid, number)
+    """An IPv4 address as a number, null when it is not an address."""
+    return ip_number_from_octets(ip_octets(ip))

@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coursepulse.functions.logline import ip_number
+from coursepulse.functions.logline import ip_number_from_octets, ip_octets
 
 UNKNOWN = "unknown"
 """City of an address that is not an address, matches no range, or whose range has no city."""
@@ -132,8 +132,11 @@ class CityLocator:
 
     def matches(self, df: DataFrame, ip: str = "ip") -> DataFrame:
         """``df`` with ``_ip_number`` and the matching run's ``_run_*`` columns (null when none)."""
-        keyed = df.withColumn("_ip_number", ip_number(F.col(ip))).withColumn(
-            "_ip_block", F.shiftright("_ip_number", BLOCK_BITS)
+        keyed = (
+            df.withColumn("_ip_octets", ip_octets(F.col(ip)))
+            .withColumn("_ip_number", ip_number_from_octets(F.col("_ip_octets")))
+            .withColumn("_ip_block", F.shiftright("_ip_number", BLOCK_BITS))
+            .drop("_ip_octets")
         )
         side = self._side()
         cond = (keyed["_ip_block"] == side["_block"]) & keyed["_ip_number"].between(

@@ -1,8 +1,15 @@
 """Parse raw and staged log lines, tagging each with the first check it fails.
 
 A line is parsed once into its fields plus a ``reason`` column that is null for
-valid lines. Valid and rejected rows are then two filters over the same tagged
+valid lines. Valid and rejected rows are then two selections of the same tagged
 frame, so together they always account for every input row.
+
+Parsing is written as a chain of projections in which every expensive value
+(the token array, the time fields, the URL parts) is computed once and reused.
+The parsed fields leave the chain as outputs of a one-row generator (see
+:func:`settle`), so filters on them, such as ``reason IS NULL`` or a report's
+day, are evaluated on the computed values instead of being pushed below the
+chain with the whole parse inlined into the predicate.
 """
 
 from __future__ import annotations
@@ -14,16 +21,35 @@ from coursepulse import SITE_ZONE
 from coursepulse.functions import logline as L
 from coursepulse.schemas import CLEAN_COLUMNS
 
-PARSED_COLUMNS = ["url", "courseType", "courseId", "traffic", "ip", "time", "day"]
-"""Clean columns that come from the line itself (``city`` comes from the address)."""
+PARSED_COLUMNS = ["event_time", "url", "courseType", "courseId", "traffic", "ip", "time", "day", "reason"]
+"""Columns a parse adds to each line."""
+
 
+def settle(df: DataFrame, computed: list[str]) -> DataFrame:
+    """``df`` with the ``computed`` columns turned into outputs of a one-row generator.
+
+    Filters on a derived column are normally pushed below the projections
+    that derive it, with every alias replaced by its full expression; for a
+    parse that repeats the token split and time arithmetic many times in each
+    predicate. A generator's own outputs are never pushed through, so
+    predicates on the settled columns run once, on values computed once. The
+    other columns pass through the generator and can still be pruned down to
+    the scan.
+    """
+    passed = [c for c in df.columns if c not in computed]
+    return df.select(*passed, F.inline(F.array(F.struct(*computed))))
 
-def _course_fields(url: Column) -> tuple[Column, Column, Column]:
-    parts = L.url_parts(url)
-    enough = F.size(parts) >= 4
-    course_type = F.when(enough, F.get(parts, 2))
-    course_id = F.when(enough, L.strict_bigint(F.get(parts, 3)))
-    return enough, course_type, course_id
+
+def _url_fields(df: DataFrame, url: str) -> DataFrame:
+    """Add ``_parts``, ``courseType`` and ``courseId`` from the URL column ``url``."""
+    with_parts = df.withColumn("_parts", L.url_parts(F.col(url)))
+    enough = F.size("_parts") >= 4
+    return with_parts.withColumns(
+        {
+            "courseType": F.when(enough, F.get(F.col("_parts"), 2)),
+            "courseId": F.when(enough, L.strict_bigint(F.get(F.col("_parts"), 3))),
+        }
+    )
 
 
 def parse_access_lines(log: DataFrame, zone: str = SITE_ZONE, line: str = "line") -> DataFrame:
@@ -35,34 +61,39 @@ def parse_access_lines(log: DataFrame, zone: str = SITE_ZONE, line: str = "line"
     bad_course_id, bad_traffic (null when the line is valid). Input columns are
     kept, so file and arrival metadata travel with the row.
     """
-    toks = "_tokens"
-    staged = log.withColumn(toks, L.tokens(F.col(line)))
-    t = F.col(toks)
-    url = L.url_text(t)
-    enough_parts, course_type, course_id = _course_fields(url)
-    instant = L.log_instant(L.raw_log_time(t))
-    traffic = L.strict_bigint(L.token(t, 9))
+    toks = log.withColumn("_tokens", L.tokens(F.col(line)))
+    t = F.col("_tokens")
+    fields = toks.withColumns(
+        {
+            "_n_tokens": F.size(t),
+            "_time_fields": L.log_time_fields(L.raw_log_time(t)),
+            "url": L.url_text(t),
+            "traffic": L.strict_bigint(L.token(t, 9)),
+            "ip": L.token(t, 0),
+        }
+    )
+    timed = _url_fields(fields.withColumn("_epoch", L.epoch_from_fields(F.col("_time_fields"))), "url")
+    located = timed.withColumns(
+        {
+            "event_time": F.timestamp_seconds("_epoch"),
+            "_site": L.site_datetime(F.timestamp_seconds("_epoch"), zone),
+        }
+    )
     reason = (
-        F.when(F.size(t) < L.MIN_TOKENS, F.lit(L.TOO_FEW_FIELDS))
-        .when(instant.isNull(), F.lit(L.BAD_TIMESTAMP))
-        .when(~enough_parts, F.lit(L.BAD_URL))
-        .when(course_id.isNull(), F.lit(L.BAD_COURSE_ID))
-        .when(traffic.isNull(), F.lit(L.BAD_TRAFFIC))
+        F.when(F.col("_n_tokens") < L.MIN_TOKENS, F.lit(L.TOO_FEW_FIELDS))
+        .when(F.col("_epoch").isNull(), F.lit(L.BAD_TIMESTAMP))
+        .when(F.size("_parts") < 4, F.lit(L.BAD_URL))
+        .when(F.col("courseId").isNull(), F.lit(L.BAD_COURSE_ID))
+        .when(F.col("traffic").isNull(), F.lit(L.BAD_TRAFFIC))
     )
-    local = L.site_datetime(instant, zone)
-    return staged.withColumns(
+    parsed = located.withColumns(
         {
-            "event_time": instant,
-            "url": url,
-            "courseType": course_type,
-            "courseId": course_id,
-            "traffic": traffic,
-            "ip": L.token(t, 0),
-            "time": F.substring(local, 12, 8),
-            "day": F.substring(local, 1, 10),
+            "time": F.substring("_site", 12, 8),
+            "day": F.substring("_site", 1, 10),
             "reason": reason,
         }
-    ).drop(toks)
+    ).drop("_tokens", "_n_tokens", "_time_fields", "_epoch", "_parts", "_site")
+    return settle(parsed, PARSED_COLUMNS)
 
 
 def parse_staged_lines(staged: DataFrame, line: str = "line") -> DataFrame:
@@ -74,33 +105,33 @@ def parse_staged_lines(staged: DataFrame, line: str = "line") -> DataFrame:
     ``day`` and ``time`` are the datetime text before and after its first space;
     the address is kept exactly as written.
     """
-    fields = "_fields"
-    tagged = staged.withColumn(fields, F.split(F.regexp_replace(F.col(line), r"\t+\z", ""), "\t", -1))
-    f = F.col(fields)
-    stamp = F.get(f, 0)
-    url = F.get(f, 1)
-    enough_parts, course_type, course_id = _course_fields(url)
-    traffic = L.strict_bigint(F.get(f, 2))
-    halves = F.split(stamp, " ", 2)
+    split = staged.withColumn("_fields", F.split(F.regexp_replace(F.col(line), r"\t+\z", ""), "\t", -1))
+    f = F.col("_fields")
+    fields = split.withColumns(
+        {
+            "_n_fields": F.size(f),
+            "_stamp": F.get(f, 0),
+            "url": F.get(f, 1),
+            "traffic": L.strict_bigint(F.get(f, 2)),
+            "ip": F.get(f, 3),
+        }
+    )
+    parsed = _url_fields(fields.withColumn("_halves", F.split(F.col("_stamp"), " ", 2)), "url")
     reason = (
-        F.when(F.size(f) < 4, F.lit(L.TOO_FEW_FIELDS))
-        .when(~stamp.contains(" "), F.lit(L.BAD_TIMESTAMP))
-        .when(~enough_parts, F.lit(L.BAD_URL))
-        .when(course_id.isNull(), F.lit(L.BAD_COURSE_ID))
-        .when(traffic.isNull(), F.lit(L.BAD_TRAFFIC))
+        F.when(F.col("_n_fields") < 4, F.lit(L.TOO_FEW_FIELDS))
+        .when(~F.col("_stamp").contains(" "), F.lit(L.BAD_TIMESTAMP))
+        .when(F.size("_parts") < 4, F.lit(L.BAD_URL))
+        .when(F.col("courseId").isNull(), F.lit(L.BAD_COURSE_ID))
+        .when(F.col("traffic").isNull(), F.lit(L.BAD_TRAFFIC))
     )
-    return tagged.withColumns(
+    typed = parsed.withColumns(
         {
-            "url": url,
-            "courseType": course_type,
-            "courseId": course_id,
-            "traffic": traffic,
-            "ip": F.get(f, 3),
-            "time": F.get(halves, 1),
-            "day": F.get(halves, 0),
+            "time": F.get(F.col("_halves"), 1),
+            "day": F.get(F.col("_halves"), 0),
             "reason": reason,
         }
-    ).drop(fields)
+    ).drop("_fields", "_n_fields", "_stamp", "_halves", "_parts")
+    return settle(typed, [c for c in PARSED_COLUMNS if c != "event_time"])
 
 
 def valid(parsed: DataFrame) -> DataFrame:
@@ -126,22 +157,27 @@ def staged_fields(log: DataFrame, zone: str = SITE_ZONE) -> DataFrame:
     too_few_fields or bad_timestamp for lines this pass rejects, else null.
     URL and size problems are left for the second pass.
     """
-    toks = "_tokens"
-    staged = log.withColumn(toks, L.tokens(F.col("line")))
-    t = F.col(toks)
-    instant = L.log_instant(L.raw_log_time(t))
-    reason = F.when(F.size(t) < L.MIN_TOKENS, F.lit(L.TOO_FEW_FIELDS)).when(
-        instant.isNull(), F.lit(L.BAD_TIMESTAMP)
-    )
-    return staged.withColumns(
+    toks = log.withColumn("_tokens", L.tokens(F.col("line")))
+    t = F.col("_tokens")
+    fields = toks.withColumns(
         {
-            "datetime": L.site_datetime(instant, zone),
+            "_n_tokens": F.size(t),
+            "_time_fields": L.log_time_fields(L.raw_log_time(t)),
             "url": L.url_text(t),
             "traffic": L.token(t, 9),
             "ip": L.token(t, 0),
+        }
+    ).withColumn("_epoch", L.epoch_from_fields(F.col("_time_fields")))
+    reason = F.when(F.col("_n_tokens") < L.MIN_TOKENS, F.lit(L.TOO_FEW_FIELDS)).when(
+        F.col("_epoch").isNull(), F.lit(L.BAD_TIMESTAMP)
+    )
+    staged = fields.withColumns(
+        {
+            "datetime": L.site_datetime(F.timestamp_seconds("_epoch"), zone),
             "stage_reason": reason,
         }
-    ).drop(toks)
+    ).drop("_tokens", "_n_tokens", "_time_fields", "_epoch")
+    return settle(staged, ["datetime", "url", "traffic", "ip", "stage_reason"])
 
 
 def staged_text(fields: DataFrame) -> DataFrame:
