@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursepulse import SITE_ZONE
-from coursepulse.functions.leaderboard import leaderboard_json
+from coursepulse.operators.leaderboard import leaderboards
 from coursepulse.operators import reports as R
 from coursepulse.operators.sizing import broadcast_if_small
 from coursepulse.plans.clean_log import clean_rows
@@ -143,20 +143,6 @@ def scan_report_store(spark: SparkSession, folder: str, day: str = PUBLISH_DAY)
 # Leaderboards.
 
 
-def leaderboards(day_counts: DataFrame, catalog: DataFrame, days: DataFrame, k: int = R.TOP_K) -> DataFrame:
-    """``day, leaderboard``: for each row of ``days``, the JSON array of its ``k`` most visited
-    courses (ties to the smaller id) as ``{"name", "value"}``; ``[]`` for a day without rows.
-
-    Each day is cut to ``k`` rows before names are attached, so the JSON
-    aggregation handles at most ``k`` rows per day.
-    """
-    top = R.top_k_per_day(day_counts.select("day", "courseId", "times"), k)
-    names = broadcast_if_small(catalog.select("courseId", "name"))
-    named = top.join(names, "courseId", "left")
-    boards = named.groupBy("day").agg(leaderboard_json(F.col("rank"), F.col("name"), F.col("times")).alias("lb"))
-    return days.join(boards, "day", "left").select("day", F.coalesce("lb", F.lit("[]")).alias("leaderboard"))
-
-
 def leaderboard_json_query(spark: SparkSession, folder: str, day: str = PUBLISH_DAY, k: int = R.TOP_K) -> DataFrame:
     """A day's named top-``k`` leaderboard from the stored daily report."""
     stored = tables.stored_report(spark, folder, "day_top").where(F.col("day") == F.lit(day))
