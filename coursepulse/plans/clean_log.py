@@ -103,3 +103,18 @@ CLEAN_LOG_DUCKDB = (
     + "\nSELECT url, courseType, courseId, traffic, ip, city, \"time\", \"day\" FROM clean"
 )
 """The clean log in DuckDB."""
+
+CLEAN_LOG_DUCKDB_WITH = "WITH" + CLEAN_LOG_DUCKDB_CTES + ",\n"
+"""Prefix for DuckDB statements over ``parsed``, ``ip_city`` and ``clean``; add CTEs or a
+``_ AS (SELECT 1)`` placeholder, then the final SELECT."""
+
+
+def over_clean_log(body: str) -> str:
+    """A DuckDB statement whose FROM clauses may use ``parsed``, ``ip_city`` and ``clean``."""
+    return CLEAN_LOG_DUCKDB_WITH + "unused_ AS (SELECT 1)\n" + body
+
+PARSED_ONCE_DUCKDB_CTES = (
+    "\naccess_log_once AS (SELECT * FROM access_log QUALIFY row_number() OVER (PARTITION BY file, line_no) = 1),"
+    + (PARSED_LOG_DUCKDB_CTES + "," + IP_CITY_DUCKDB_CTES).replace("FROM access_log\n", "FROM access_log_once\n")
+)
+"""The DuckDB CTEs over the access log with one row per ``(file, line_no)``."""

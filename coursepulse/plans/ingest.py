@@ -26,6 +26,7 @@ from coursepulse.operators.parse import (
 )
 from coursepulse.sources import logstore, tables
 from coursepulse.sources.workspace import fresh_folder
+from coursepulse.plans.clean_log import IP_CITY_DUCKDB_CTES, PARSED_ONCE_DUCKDB_CTES, over_clean_log
 
 DAILY_LOAD_DAY = "2024-03-07"
 
@@ -172,3 +173,55 @@ def quarantine_malformed(spark: SparkSession, folder: str, out: str | None = Non
     parsed = parse_access_lines(tables.access_log(spark, folder))
     rejected(parsed).select("file", "line_no", "line", "reason").write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
+
+
+# DuckDB statements of the same jobs, over the raw tables.
+
+_CLEAN_SELECT = 'SELECT url, courseType, courseId, traffic, ip, city, "time", "day" FROM clean'
+
+INGEST_JOB_DUCKDB = over_clean_log(_CLEAN_SELECT)
+DAILY_LOAD_JOB_DUCKDB = over_clean_log(_CLEAN_SELECT + " WHERE day = '2024-03-07'")
+DEDUP_CLEAN_LOG_DUCKDB = (
+    "WITH" + PARSED_ONCE_DUCKDB_CTES
+    + '\nSELECT file, line_no, url, courseType, courseId, traffic, ip, city, "time", "day" FROM clean'
+)
+QUARANTINE_MALFORMED_DUCKDB = over_clean_log(
+    "SELECT file, line_no, line, reason FROM parsed WHERE reason IS NOT NULL"
+)
+FORMAT_JOB_DUCKDB = over_clean_log(
+    "SELECT strftime(timezone('Asia/Shanghai', event_time), '%Y-%m-%d %H:%M:%S') AS datetime, url, "
+    "size_text AS traffic, ip FROM typed WHERE n_tokens >= 11 AND event_time IS NOT NULL"
+)
+EXTRACT_LOG_FIELDS_DUCKDB = over_clean_log(
+    "SELECT ip, raw_time AS time, size_text AS traffic, url FROM fields WHERE n_tokens >= 11"
+)
+NORMALIZE_LOG_TIME_DUCKDB = over_clean_log(
+    "SELECT raw_time, any_value(strftime(timezone('Asia/Shanghai', event_time), '%Y-%m-%d %H:%M:%S')) AS datetime "
+    "FROM typed WHERE n_tokens >= 11 GROUP BY raw_time"
+)
+EXTRACT_COURSE_DUCKDB = over_clean_log(
+    "SELECT url, any_value(courseType) AS courseType, any_value(courseId) AS courseId, "
+    "any_value(CASE WHEN len(parts) < 4 THEN 'bad_url' WHEN courseId IS NULL THEN 'bad_course_id' ELSE 'ok' END) AS status "
+    "FROM typed WHERE n_tokens >= 11 GROUP BY url"
+)
+CLEAN_JOB_DUCKDB = r"""
+WITH staged AS (
+  SELECT line, string_split(regexp_replace(line, '\t+$', ''), chr(9)) AS f FROM staged_log
+), fields AS (
+  SELECT *, len(f) AS n, f[1] AS stamp, f[2] AS url, f[3] AS size_text, f[4] AS ip,
+         string_split(regexp_replace(replace(f[2], '//', '/'), '/+$', ''), '/') AS parts
+  FROM staged
+), typed AS (
+  SELECT *, CASE WHEN len(parts) >= 4 THEN parts[3] END AS courseType,
+    CASE WHEN len(parts) >= 4 AND regexp_full_match(parts[4], '[+-]?[0-9]+') THEN TRY_CAST(parts[4] AS BIGINT) END AS courseId,
+    CASE WHEN regexp_full_match(size_text, '[+-]?[0-9]+') THEN TRY_CAST(size_text AS BIGINT) END AS traffic
+  FROM fields
+), parsed AS (
+  SELECT *, CASE WHEN n < 4 THEN 'too_few_fields' WHEN NOT contains(stamp, ' ') THEN 'bad_timestamp'
+    WHEN len(parts) < 4 THEN 'bad_url' WHEN courseId IS NULL THEN 'bad_course_id'
+    WHEN traffic IS NULL THEN 'bad_traffic' END AS reason
+  FROM typed
+),""" + IP_CITY_DUCKDB_CTES + r"""
+SELECT url, courseType, courseId, traffic, ip, city,
+       substr(stamp, strpos(stamp, ' ') + 1) AS "time", split_part(stamp, ' ', 1) AS "day"
+FROM clean"""

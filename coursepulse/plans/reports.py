@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from coursepulse.operators import reports as R
 from coursepulse.operators.parse import clean_columns
-from coursepulse.plans.clean_log import clean_rows
+from coursepulse.plans.clean_log import clean_rows, over_clean_log
 
 REPORT_DAY = "2024-03-05"
 """Site day the single-day reports run for unless another is given."""
@@ -102,3 +102,52 @@ def day_top_sql(spark: SparkSession, folder: str, day: str = REPORT_DAY,
     """The daily report written in SQL over the clean log registered as a view."""
     clean_columns(clean_rows(spark, folder)).createOrReplaceTempView("clean_log")
     return spark.sql(DAY_TOP_SQL, args={"day": day, "course_type": course_type})
+
+
+# DuckDB statements of the same reports, over the raw tables.
+
+_ARTICLE_DAY = "day = '2024-03-05' AND courseType = 'article'"
+
+FILTER_DAY_TYPE_DUCKDB = over_clean_log(
+    f'SELECT url, courseType, courseId, traffic, ip, city, "time", "day" FROM clean WHERE {_ARTICLE_DAY}'
+)
+COURSE_VISITS_DUCKDB = over_clean_log(
+    f"SELECT day, courseId, count(*) AS times FROM clean WHERE {_ARTICLE_DAY} GROUP BY day, courseId"
+)
+DAY_TOP_DUCKDB = over_clean_log(
+    f"SELECT day, courseId, count(*) AS times FROM clean WHERE {_ARTICLE_DAY} GROUP BY day, courseId "
+    "ORDER BY times DESC, courseId"
+)
+CITY_COURSE_VISITS_DUCKDB = over_clean_log(
+    f"SELECT day, courseId, city, count(*) AS times FROM clean WHERE {_ARTICLE_DAY} GROUP BY day, courseId, city"
+)
+CITY_COURSE_RANK_DUCKDB = over_clean_log(
+    f"SELECT day, courseId, city, times, CAST(row_number() OVER (PARTITION BY day, city ORDER BY times DESC, courseId) AS INTEGER) AS timesRank "
+    f"FROM (SELECT day, courseId, city, count(*) AS times FROM clean WHERE {_ARTICLE_DAY} GROUP BY day, courseId, city)"
+)
+CITY_TOP_DUCKDB = over_clean_log(
+    f"SELECT * FROM (SELECT day, courseId, city, times, CAST(row_number() OVER (PARTITION BY day, city ORDER BY times DESC, courseId) AS INTEGER) AS timesRank "
+    f"FROM (SELECT day, courseId, city, count(*) AS times FROM clean WHERE {_ARTICLE_DAY} GROUP BY day, courseId, city)) WHERE timesRank <= 3"
+)
+COURSE_TRAFFIC_DUCKDB = over_clean_log(
+    f"SELECT day, courseId, CAST(sum(traffic) AS BIGINT) AS traffics FROM clean WHERE {_ARTICLE_DAY} GROUP BY day, courseId"
+)
+TRAFFIC_TOP_DUCKDB = over_clean_log(
+    f"SELECT day, courseId, CAST(sum(traffic) AS BIGINT) AS traffics FROM clean WHERE {_ARTICLE_DAY} "
+    "GROUP BY day, courseId ORDER BY traffics DESC, courseId"
+)
+TOP_K_COURSES_DUCKDB = over_clean_log(
+    f"SELECT day, courseId, count(*) AS times FROM clean WHERE {_ARTICLE_DAY} GROUP BY day, courseId "
+    "ORDER BY times DESC, courseId LIMIT 5"
+)
+TOP_COURSE_SHARE_DUCKDB = over_clean_log(
+    f"SELECT day, courseId, times, round(100.0 * times / sum(times) OVER (), 2) AS pct FROM ("
+    f"SELECT day, courseId, count(*) AS times FROM clean WHERE {_ARTICLE_DAY} GROUP BY day, courseId "
+    "ORDER BY times DESC, courseId LIMIT 5) ORDER BY times DESC, courseId"
+)
+ALL_TYPE_DAY_TOP_DUCKDB = over_clean_log(
+    "SELECT day, courseType, rank, courseId, times FROM (SELECT day, courseType, courseId, times, "
+    "CAST(row_number() OVER (PARTITION BY day, courseType ORDER BY times DESC, courseId) AS INTEGER) AS rank "
+    "FROM (SELECT day, courseType, courseId, count(*) AS times FROM clean "
+    "WHERE courseType IN ('article', 'video', 'code') GROUP BY ALL)) WHERE rank <= 10"
+)
