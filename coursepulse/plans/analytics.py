@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from coursepulse.operators.geo import UNKNOWN
 from coursepulse.operators.reports import DEFAULT_TYPE, filter_day_type
-from coursepulse.plans.clean_log import clean_rows
+from coursepulse.plans.clean_log import clean_rows, over_clean_log
 
 SHARE_DAY = "2024-03-02"
 
@@ -202,3 +202,74 @@ def heavy_responses(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     )
 
 
+
+
+# DuckDB statements of the same analyses, over the raw tables.
+
+_ARTICLE = "courseType = 'article'"
+_DAILY_COUNTS = f"SELECT day, courseId, count(*) AS times FROM clean WHERE {_ARTICLE} GROUP BY day, courseId"
+
+HOURLY_COURSE_VISITS_DUCKDB = over_clean_log(
+    f'SELECT day, CAST(substr("time", 1, 2) AS INTEGER) AS hour, courseId, count(*) AS times FROM clean '
+    f"WHERE {_ARTICLE} GROUP BY ALL"
+)
+CITY_VISITS_DAILY_DUCKDB = over_clean_log(
+    "SELECT day, city, count(*) AS requests, CAST(sum(traffic) AS BIGINT) AS traffics, "
+    "count(DISTINCT (courseType, courseId)) AS courses FROM clean GROUP BY day, city"
+)
+COURSE_TYPE_MIX_DUCKDB = over_clean_log(
+    "SELECT day, courseType, count(*) AS requests, CAST(sum(traffic) AS BIGINT) AS traffics FROM clean GROUP BY ALL"
+)
+COURSE_VISITS_TREND_DUCKDB = over_clean_log(
+    f", t AS ({_DAILY_COUNTS}) SELECT a.day, a.courseId, a.times, b.times AS prev_times, a.times - b.times AS change "
+    "FROM t a LEFT JOIN t b ON b.courseId = a.courseId AND CAST(b.day AS DATE) = CAST(a.day AS DATE) - 1"
+)
+ROLLING_WEEK_VISITS_DUCKDB = over_clean_log(
+    f", t AS ({_DAILY_COUNTS}) SELECT a.day, a.courseId, a.times, CAST(sum(b.times) AS BIGINT) AS week_times "
+    "FROM t a JOIN t b ON b.courseId = a.courseId AND CAST(b.day AS DATE) BETWEEN CAST(a.day AS DATE) - 6 "
+    "AND CAST(a.day AS DATE) GROUP BY a.day, a.courseId, a.times"
+)
+CUMULATIVE_COURSE_VISITS_DUCKDB = over_clean_log(
+    f", t AS ({_DAILY_COUNTS}) SELECT a.day, a.courseId, a.times, CAST(sum(b.times) AS BIGINT) AS total_times "
+    "FROM t a JOIN t b ON b.courseId = a.courseId AND b.day <= a.day GROUP BY a.day, a.courseId, a.times"
+)
+COURSE_UNIQUE_VISITORS_DUCKDB = over_clean_log(
+    f"SELECT day, courseId, count(*) AS requests, count(DISTINCT ip) AS visitors FROM clean WHERE {_ARTICLE} GROUP BY ALL"
+)
+TRAFFIC_QUANTILES_DUCKDB = over_clean_log(
+    f", r AS (SELECT day, courseId, traffic, row_number() OVER (PARTITION BY day, courseId ORDER BY traffic) AS pos, "
+    f"count(*) OVER (PARTITION BY day, courseId) AS n FROM clean WHERE {_ARTICLE}) "
+    "SELECT day, courseId, max(traffic) FILTER (WHERE pos = CAST(ceil(0.5 * n) AS BIGINT)) AS p50, "
+    "max(traffic) FILTER (WHERE pos = CAST(ceil(0.95 * n) AS BIGINT)) AS p95, max(traffic) AS max_traffic "
+    "FROM r GROUP BY day, courseId"
+)
+PEAK_MINUTE_DUCKDB = over_clean_log(
+    ', m AS (SELECT day, substr("time", 1, 5) AS minute, count(*) AS requests FROM clean GROUP BY ALL) '
+    "SELECT day, arg_min(minute, (-requests, minute)) AS minute, max(requests) AS requests FROM m GROUP BY day"
+)
+CITY_SHARE_OF_COURSE_DUCKDB = over_clean_log(
+    ", c AS (SELECT courseId, city, count(*) AS times FROM clean WHERE day = '2024-03-02' AND "
+    f"{_ARTICLE} GROUP BY ALL) SELECT courseId, city, times, times / sum(times) OVER (PARTITION BY courseId) AS share FROM c"
+)
+TOP_CITY_PER_COURSE_DUCKDB = over_clean_log(
+    f", c AS (SELECT day, courseId, city, count(*) AS times FROM clean WHERE {_ARTICLE} GROUP BY ALL) "
+    "SELECT day, courseId, arg_min(city, (-times, city)) AS city, max(times) AS times FROM c GROUP BY day, courseId"
+)
+NEW_VS_RETURNING_IPS_DUCKDB = over_clean_log(
+    ", d AS (SELECT DISTINCT day, ip FROM clean), f AS (SELECT ip, min(day) AS first_day FROM d GROUP BY ip) "
+    "SELECT d.day, count(*) AS ips, count(*) FILTER (WHERE f.first_day = d.day) AS new_ips, "
+    "count(*) FILTER (WHERE f.first_day < d.day) AS returning_ips FROM d JOIN f ON f.ip = d.ip GROUP BY d.day"
+)
+DAILY_OVERVIEW_DUCKDB = over_clean_log(
+    "SELECT day, count(*) AS requests, count(DISTINCT (courseType, courseId)) AS courses, count(DISTINCT ip) AS ips, "
+    "CAST(sum(traffic) AS BIGINT) AS traffics, count(*) FILTER (WHERE city = 'unknown') AS unknown_city "
+    "FROM clean GROUP BY day"
+)
+CRAWLER_IPS_DUCKDB = over_clean_log(
+    ", c AS (SELECT day, ip, count(*) AS requests, sum(count(*)) OVER (PARTITION BY day) AS total FROM clean GROUP BY day, ip) "
+    "SELECT day, ip, requests, requests / total AS share FROM c WHERE requests >= 0.01 * total"
+)
+HEAVY_RESPONSES_DUCKDB = over_clean_log(
+    ', r AS (SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY traffic DESC, url, ip, "time") AS INTEGER) '
+    'AS rank, traffic, courseType, courseId, url, ip, "time" FROM clean) SELECT * FROM r WHERE rank <= 10'
+)

@@ -10,7 +10,7 @@ from coursepulse.functions.logline import site_day
 from coursepulse.operators.graph import connected_components
 from coursepulse.operators.reports import DEFAULT_TYPE, filter_day_type
 from coursepulse.operators.sessions import sessions, transitions
-from coursepulse.plans.clean_log import clean_rows
+from coursepulse.plans.clean_log import clean_rows, over_clean_log
 
 MIN_CO_VISITS = 5
 
@@ -73,3 +73,33 @@ def course_similarity_components(spark: SparkSession, folder: str, min_support:
     comps = connected_components(edges, "course_a", "course_b")
     size = F.count(F.lit(1)).over(Window.partitionBy("component"))
     return comps.select(F.col("node").alias("courseId"), "component", size.alias("size"))
+
+
+# DuckDB statements of the same views, over the raw tables (one ordered pass per address).
+
+VISITOR_SESSIONS_DUCKDB = over_clean_log(
+    ", g AS (SELECT ip, event_time, courseType, courseId, CASE WHEN lag(event_time) OVER w IS NULL OR "
+    "epoch_us(event_time) - epoch_us(lag(event_time) OVER w) > 1800000000 THEN 1 ELSE 0 END AS new_session "
+    "FROM clean WINDOW w AS (PARTITION BY ip ORDER BY event_time)), "
+    "s AS (SELECT *, sum(new_session) OVER (PARTITION BY ip ORDER BY event_time ROWS UNBOUNDED PRECEDING) AS sid FROM g) "
+    "SELECT ip, min(event_time) AS session_start, max(event_time) AS session_end, count(*) AS requests, "
+    "count(DISTINCT (courseType, courseId)) AS courses FROM s GROUP BY ip, sid"
+)
+SESSION_SUMMARY_DUCKDB = (
+    VISITOR_SESSIONS_DUCKDB.replace("SELECT ip, min(event_time) AS session_start", ", v AS (SELECT ip, min(event_time) AS session_start")
+    + ") SELECT strftime(timezone('Asia/Shanghai', session_start), '%Y-%m-%d') AS day, count(*) AS sessions, "
+    "avg(requests) AS avg_requests, avg((epoch_us(session_end) - epoch_us(session_start)) / 1e6) AS avg_duration_s, "
+    "avg(CASE WHEN requests = 1 THEN 1.0 ELSE 0.0 END) AS bounce_rate FROM v GROUP BY 1"
+)
+COURSE_TRANSITIONS_DUCKDB = over_clean_log(
+    ", p AS (SELECT courseId AS to_course, lag(courseId) OVER w AS from_course, "
+    "epoch_us(event_time) - epoch_us(lag(event_time) OVER w) AS gap FROM clean WHERE courseType = 'article' "
+    "WINDOW w AS (PARTITION BY ip ORDER BY event_time, file, line_no)) "
+    "SELECT from_course, to_course, count(*) AS transitions FROM p WHERE from_course IS NOT NULL "
+    "AND gap <= 1800000000 AND from_course <> to_course GROUP BY ALL"
+)
+COURSE_CO_VISITS_DUCKDB = over_clean_log(
+    ", b AS (SELECT DISTINCT ip, day, courseId FROM clean WHERE courseType = 'article') "
+    "SELECT a.courseId AS course_a, c.courseId AS course_b, count(*) AS ip_days FROM b a JOIN b c "
+    "ON a.ip = c.ip AND a.day = c.day AND a.courseId < c.courseId GROUP BY ALL HAVING count(*) >= 5"
+)

@@ -111,7 +111,7 @@ CLEAN_LOG_DUCKDB_WITH = "WITH" + CLEAN_LOG_DUCKDB_CTES + ",\n"
 
 def over_clean_log(body: str) -> str:
     """A DuckDB statement whose FROM clauses may use ``parsed``, ``ip_city`` and ``clean``."""
-    return CLEAN_LOG_DUCKDB_WITH + "unused_ AS (SELECT 1)\n" + body
+    return CLEAN_LOG_DUCKDB_WITH + "unused_ AS (SELECT 1)" + ("" if body.startswith(",") else "\n") + body
 
 PARSED_ONCE_DUCKDB_CTES = (
     "\naccess_log_once AS (SELECT * FROM access_log QUALIFY row_number() OVER (PARTITION BY file, line_no) = 1),"

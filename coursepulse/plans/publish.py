@@ -14,7 +14,7 @@ from coursepulse import SITE_ZONE
 from coursepulse.operators.leaderboard import leaderboards
 from coursepulse.operators import reports as R
 from coursepulse.operators.sizing import broadcast_if_small
-from coursepulse.plans.clean_log import clean_rows
+from coursepulse.plans.clean_log import clean_rows, over_clean_log
 from coursepulse.plans.ingest import ingest
 from coursepulse.sources import logstore, tables
 from coursepulse.sources.report_store import REPORTS, ReportStore, import_store
@@ -242,3 +242,92 @@ def late_day_rerun(spark: SparkSession, folder: str, lag_hours: int = LATE_LAG_H
     rows = R.filter_day_type(clean, None).join(F.broadcast(days.select("day")), "day", "left_semi")
     publish_days(store, R.all_reports(rows))
     return days
+
+
+# DuckDB statements of the same jobs, over the raw tables.
+
+_REPORTS_OF = r"""
+, arts AS (SELECT * FROM clean WHERE courseType = 'article' {where}),
+ per_city AS (SELECT day, courseId, city, count(*) AS times, sum(traffic) AS traffics FROM arts GROUP BY ALL),
+ per_course AS (SELECT day, courseId, CAST(sum(times) AS BIGINT) AS times, CAST(sum(traffics) AS BIGINT) AS traffics
+                FROM per_city GROUP BY day, courseId),
+ ranked AS (SELECT day, courseId, city, times,
+            CAST(row_number() OVER (PARTITION BY day, city ORDER BY times DESC, courseId) AS INTEGER) AS timesRank
+            FROM per_city),
+ reports AS (
+  SELECT 'day_top' AS report, day, courseId, CAST(NULL AS VARCHAR) AS city, times AS value, CAST(NULL AS INTEGER) AS timesRank FROM per_course
+  UNION ALL SELECT 'city_top', day, courseId, city, times, timesRank FROM ranked WHERE timesRank <= 3
+  UNION ALL SELECT 'traffic_top', day, courseId, NULL, traffics, NULL FROM per_course)
+"""
+_STORES = """
+, stores AS (
+  SELECT 'day_top' AS report, day, courseId, CAST(NULL AS VARCHAR) AS city, times AS value, CAST(NULL AS INTEGER) AS timesRank FROM day_top_store
+  UNION ALL SELECT 'city_top', day, courseId, city, times, timesRank FROM city_top_store
+  UNION ALL SELECT 'traffic_top', day, courseId, NULL, traffics, NULL FROM traffic_top_store)
+"""
+_DAY = "'2024-03-02'"
+
+REPORT_JOB_DUCKDB = over_clean_log(_REPORTS_OF.format(where=f"AND day = {_DAY}") + "SELECT * FROM reports")
+BACKFILL_REPORTS_DUCKDB = over_clean_log(_REPORTS_OF.format(where="") + "SELECT * FROM reports")
+PUBLISH_DAY_TOP_DUCKDB = over_clean_log(
+    _REPORTS_OF.format(where=f"AND day = {_DAY}")
+    + f"SELECT day, courseId, times FROM day_top_store WHERE day <> {_DAY} "
+    "UNION ALL SELECT day, courseId, value FROM reports WHERE report = 'day_top'"
+)
+PUBLISH_CITY_TOP_DUCKDB = over_clean_log(
+    _REPORTS_OF.format(where=f"AND day = {_DAY}")
+    + f"SELECT day, courseId, city, times, timesRank FROM city_top_store WHERE day <> {_DAY} "
+    "UNION ALL SELECT day, courseId, city, value, timesRank FROM reports WHERE report = 'city_top'"
+)
+PUBLISH_TRAFFIC_TOP_DUCKDB = over_clean_log(
+    _REPORTS_OF.format(where=f"AND day = {_DAY}")
+    + f"SELECT day, courseId, traffics FROM traffic_top_store WHERE day <> {_DAY} "
+    "UNION ALL SELECT day, courseId, value FROM reports WHERE report = 'traffic_top'"
+)
+REPLACE_REPORT_DAY_DUCKDB = "WITH unused_ AS (SELECT 1)" + _STORES + "SELECT * FROM stores WHERE day <> '2024-02-20'"
+SCAN_REPORT_STORE_DUCKDB = f"SELECT courseId, times FROM day_top_store WHERE day = {_DAY}"
+
+_BOARD = """
+, top AS (SELECT day, courseId, times, row_number() OVER (PARTITION BY day ORDER BY times DESC, courseId) AS r
+          FROM counts QUALIFY r <= 5),
+ named AS (SELECT t.*, c.name FROM top t LEFT JOIN course_catalog c ON c.courseId = t.courseId),
+ boards AS (SELECT day, to_json(list(struct_pack(name := name, value := times) ORDER BY r)) AS leaderboard
+            FROM named GROUP BY day)
+"""
+LEADERBOARD_JSON_DUCKDB = (
+    f"WITH counts AS (SELECT day, courseId, times FROM day_top_store WHERE day = {_DAY})" + _BOARD
+    + f"SELECT {_DAY} AS day, coalesce((SELECT any_value(leaderboard) FROM boards), '[]') AS leaderboard"
+)
+LEADERBOARD_FROM_LOG_DUCKDB = over_clean_log(
+    ", counts AS (SELECT day, courseId, count(*) AS times FROM clean WHERE day = '2024-03-05' "
+    "AND courseType = 'article' GROUP BY ALL)" + _BOARD
+    + "SELECT '2024-03-05' AS day, coalesce((SELECT any_value(leaderboard) FROM boards), '[]') AS leaderboard"
+)
+PUBLISH_ALL_LEADERBOARDS_DUCKDB = (
+    "WITH counts AS (SELECT day, courseId, times FROM day_top_store)" + _BOARD + "SELECT day, leaderboard FROM boards"
+)
+ENRICH_COURSE_NAME_DUCKDB = (
+    "SELECT s.day, s.courseId, s.times, c.name FROM day_top_store s LEFT JOIN course_catalog c ON c.courseId = s.courseId"
+)
+REPORT_DRIFT_DUCKDB = over_clean_log(
+    ", comp AS (SELECT day, courseId, count(*) AS computed_times FROM clean WHERE courseType = 'article' GROUP BY ALL),"
+    " days AS (SELECT DISTINCT day FROM day_top_store INTERSECT SELECT DISTINCT day FROM comp) "
+    "SELECT coalesce(s.day, c.day) AS day, coalesce(s.courseId, c.courseId) AS courseId, s.times AS stored_times, "
+    "c.computed_times FROM day_top_store s FULL JOIN comp c ON c.day = s.day AND c.courseId = s.courseId "
+    "WHERE coalesce(s.day, c.day) IN (SELECT day FROM days) AND s.times IS DISTINCT FROM c.computed_times"
+)
+STORE_CONSISTENCY_CHECK_DUCKDB = """
+WITH r AS (SELECT c.*, row_number() OVER (PARTITION BY c.day, c.city ORDER BY c.times DESC, c.courseId) AS pos,
+                  d.times AS day_times
+           FROM city_top_store c LEFT JOIN day_top_store d ON d.day = c.day AND d.courseId = c.courseId)
+SELECT DISTINCT day, courseId, city, problem FROM (
+  SELECT day, courseId, city, 'rank_mismatch' AS problem FROM r WHERE timesRank <> pos
+  UNION ALL SELECT day, courseId, city, 'over_limit' FROM r WHERE timesRank > 3
+  UNION ALL SELECT day, courseId, city, 'missing_in_day_top' FROM r WHERE day_times IS NULL
+  UNION ALL SELECT day, courseId, city, 'exceeds_day_top' FROM r WHERE day_times < times)"""
+LATE_DAY_RERUN_DUCKDB = over_clean_log(
+    ", late AS (SELECT day, received_at FROM clean WHERE courseType = 'article' AND received_at > "
+    "timezone('Asia/Shanghai', CAST(day AS DATE) + INTERVAL 1 DAY + INTERVAL 2 HOUR)) "
+    "SELECT day, count(*) AS late_rows, min(received_at) AS first_received, max(received_at) AS last_received "
+    "FROM late GROUP BY day"
+)
