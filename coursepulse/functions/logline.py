@@ -41,7 +41,8 @@ BAD_COURSE_ID = "bad_course_id"
 BAD_TRAFFIC = "bad_traffic"
 REJECT_REASONS = [TOO_FEW_FIELDS, BAD_TIMESTAMP, BAD_URL, BAD_COURSE_ID, BAD_TRAFFIC]
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+def _epoch_ntz() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def tokens(line: Column) -> Column:
@@ -121,7 +122,7 @@ def wall_clock(instant: Column, zone: str = SITE_ZONE) -> Column:
 
     Built from epoch seconds so that it never consults the session time zone.
     """
-    utc = F.timestamp_add("SECOND", F.unix_seconds(instant), _EPOCH_NTZ)
+    utc = F.timestamp_add("SECOND", F.unix_seconds(instant), _epoch_ntz())
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
 
 
