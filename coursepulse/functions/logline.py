@@ -70,40 +70,83 @@ def raw_log_time(toks: Column) -> Column:
 
 
 def bracketed(text: Column) -> Column:
-    """The text between the first ``[`` and the last ``]``; empty when there is none."""
-    return F.regexp_extract(text, r"(?s)\A[^\[]*\[(.*)\][^\]]*\z", 1)
+    """The text between the first ``[`` and the last ``]``; empty when there is none.
+
+    Plain position arithmetic: the last ``]`` sits just before the text that
+    follows it, which ``substring_index`` returns.
+    """
+    first = F.instr(text, "[")
+    last = F.length(text) - F.length(F.substring_index(text, "]", -1))
+    return F.when((first > 0) & (last > first), F.substring(text, first + 1, last - first - 1)).otherwise(F.lit(""))
 
 
 def log_time_fields(raw_time: Column) -> Column:
-    """The fields of a bracketed log time as an array of text, or null when its shape is wrong.
+    """The numeric fields of a bracketed log time, or null when its shape is wrong.
 
-    ``[01/03/2024:09:00:00 +0800]`` gives ``['01', '03', '2024', '09', '00', '00', '+0800']``.
+    ``[01/03/2024:09:00:00 -0500]`` gives ``[1, 3, 2024, 9, 0, 0, -1, 5, 0]``:
+    day, month, year, hour, minute, second, offset sign, offset hours and
+    minutes. Once the shape is checked every field has a fixed position.
     """
     inner = bracketed(raw_time)
-    return F.when(inner.rlike(LOG_TIME_SHAPE), F.split(inner, "[/: ]", -1))
+    positions = [(1, 2), (4, 2), (7, 4), (12, 2), (15, 2), (18, 2)]
+    numbers = [F.substring(inner, p, n).cast("int") for p, n in positions]
+    sign = F.when(F.substring(inner, 21, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    offset = [F.substring(inner, 22, 2).cast("int"), F.substring(inner, 24, 2).cast("int")]
+    return F.when(inner.rlike(LOG_TIME_SHAPE), F.array(*numbers, sign, *offset))
+
+
+def days_in_month(year: Column, month: Column) -> Column:
+    """Number of days of ``month`` in ``year`` (proleptic Gregorian calendar)."""
+    leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
+    long_month = (month + F.when(month >= 8, 1).otherwise(0)) % 2 == 1
+    return (
+        F.when(month == 2, F.when(leap, 29).otherwise(28))
+        .when(long_month, 31)
+        .otherwise(30)
+    )
+
+
+def days_since_epoch(year: Column, month: Column, day: Column) -> Column:
+    """Days from 1970-01-01 to a valid civil date, by integer arithmetic (civil-to-days)."""
+    y = (year - F.when(month <= 2, 1).otherwise(0)).cast("bigint")
+    era = F.floor(y / 400)
+    yoe = y - era * 400
+    mp = (month + 9) % 12
+    doy = F.floor((153 * mp + 2) / 5) + day - 1
+    doe = yoe * 365 + F.floor(yoe / 4) - F.floor(yoe / 100) + doy
+    return era * 146097 + doe - 719468
+
+
+TIME_FIELDS = ["day", "month", "year", "hour", "minute", "second", "sign", "off_h", "off_m"]
+"""Names of the entries of :func:`log_time_fields`, in order."""
+
+
+def epoch_from_parts(day: Column, month: Column, year: Column, hour: Column, minute: Column, second: Column,
+                     sign: Column, off_h: Column, off_m: Column) -> Column:
+    """Epoch seconds of a local date-time and UTC offset, or null when they name no real
+    instant (``31/02``, hour 24, second 60, an offset beyond 18 hours).
+
+    All integer arithmetic: Spark's timestamp arithmetic on local date-times
+    consults the session time zone and would move times that fall into its
+    daylight-saving gap.
+    """
+    offset = off_h * 60 + off_m
+    ok = (
+        month.between(1, 12)
+        & day.between(1, days_in_month(year, month))
+        & (hour <= 23)
+        & (minute <= 59)
+        & (second <= 59)
+        & (off_m <= 59)
+        & (offset <= MAX_OFFSET_MINUTES)
+    )
+    clock = hour * 3600 + minute * 60 + second - sign * offset * 60
+    return F.when(ok, days_since_epoch(year, month, day) * 86400 + clock)
 
 
 def epoch_from_fields(fields: Column) -> Column:
-    """Epoch seconds of the fields of :func:`log_time_fields`, or null when they name no
-    real instant (``31/02``, hour 24, second 60, an offset beyond 18 hours).
-
-    ``try_make_timestamp_ntz`` checks the calendar; the instant itself is plain
-    arithmetic (days since 1970 * 86400 + time of day - offset), because Spark's
-    timestamp arithmetic on local date-times consults the session time zone and
-    would move times that fall into its daylight-saving gap.
-    """
-    num = [F.get(fields, i).try_cast("int") for i in range(6)]
-    day, month, year, hour, minute, second = num
-    offset_text = F.get(fields, 6)
-    off_h = F.substring(offset_text, 2, 2).try_cast("int")
-    off_m = F.substring(offset_text, 4, 2).try_cast("int")
-    offset = off_h * 60 + off_m
-    signed = F.when(offset_text.startswith("-"), -offset).otherwise(offset)
-    local = F.try_make_timestamp_ntz(year, month, day, hour, minute, second)
-    days = F.unix_date(local.cast("date")).cast("bigint")
-    epoch = days * 86400 + hour * 3600 + minute * 60 + second - signed * 60
-    ok = local.isNotNull() & (second < 60) & (off_m < 60) & (offset <= MAX_OFFSET_MINUTES)
-    return F.when(ok, epoch)
+    """Epoch seconds of the fields of :func:`log_time_fields`, or null (see :func:`epoch_from_parts`)."""
+    return epoch_from_parts(*[F.get(fields, i) for i in range(len(TIME_FIELDS))])
 
 
 def log_instant(raw_time: Column) -> Column:
@@ -117,33 +160,53 @@ def log_instant(raw_time: Column) -> Column:
     return F.timestamp_seconds(epoch_from_fields(log_time_fields(raw_time)))
 
 
-def wall_clock(instant: Column, zone: str = SITE_ZONE) -> Column:
-    """The local date-time (TIMESTAMP_NTZ) of an absolute instant in ``zone``.
+def local_seconds(instant: Column, zone: str = SITE_ZONE) -> Column:
+    """Seconds since 1970-01-01 00:00 of the instant's local date-time in ``zone``.
 
-    Built from epoch seconds so that it never consults the session time zone.
+    ``from_utc_timestamp`` shifts the instant by the zone's offset at that
+    instant; reading the shifted value back as epoch seconds never involves
+    the session time zone.
     """
-    utc = F.timestamp_add("SECOND", F.unix_seconds(instant), _epoch_ntz())
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
+    return F.unix_seconds(F.from_utc_timestamp(instant, zone))
 
 
-def site_datetime(instant: Column, zone: str = SITE_ZONE) -> Column:
-    """``yyyy-MM-dd HH:mm:ss`` of the instant in the site zone.
+def wall_clock(instant: Column, zone: str = SITE_ZONE) -> Column:
+    """The local date-time (TIMESTAMP_NTZ) of an absolute instant in ``zone``."""
+    return F.timestamp_add("SECOND", local_seconds(instant, zone), _epoch_ntz())
 
-    The local date-time is cast to text rather than passed to ``date_format``,
-    which would first turn it back into a session-zone timestamp and move
-    times that fall into that zone's daylight-saving gap.
+
+def local_datetime_text(local: Column) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` of local epoch seconds (see :func:`local_seconds`).
+
+    A local date-time (TIMESTAMP_NTZ) is rendered as text without any time
+    zone, so this never depends on the session zone.
     """
-    return wall_clock(instant, zone).cast("string")
+    return F.timestamp_add("SECOND", local, _epoch_ntz()).cast("string")
+
+
+def day_of_local(local: Column) -> Column:
+    """``yyyy-MM-dd`` of local epoch seconds."""
+    return F.substring(local_datetime_text(local), 1, 10)
+
+
+def time_of_local(local: Column) -> Column:
+    """``HH:mm:ss`` of local epoch seconds."""
+    return F.substring(local_datetime_text(local), 12, 8)
 
 
 def site_day(instant: Column, zone: str = SITE_ZONE) -> Column:
     """``yyyy-MM-dd``: the site day of the instant."""
-    return F.substring(site_datetime(instant, zone), 1, 10)
+    return day_of_local(local_seconds(instant, zone))
 
 
 def site_time(instant: Column, zone: str = SITE_ZONE) -> Column:
     """``HH:mm:ss``: the site time of day of the instant."""
-    return F.substring(site_datetime(instant, zone), 12, 8)
+    return time_of_local(local_seconds(instant, zone))
+
+
+def site_datetime(instant: Column, zone: str = SITE_ZONE) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` of the instant in the site zone."""
+    return local_datetime_text(local_seconds(instant, zone))
 
 
 def url_text(toks: Column) -> Column:
@@ -158,7 +221,7 @@ def url_parts(url: Column) -> Column:
     part 2 is the course type and part 3 the course id, whatever the host.
     """
     single = F.replace(url, F.lit("//"), F.lit("/"))
-    return F.split(F.regexp_replace(single, r"/+\z", ""), "/", -1)
+    return F.split(F.rtrim(single, F.lit("/")), "/", -1)
 
 
 def ip_octets(ip: Column) -> Column:

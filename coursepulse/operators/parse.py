@@ -60,39 +60,51 @@ def parse_access_lines(log: DataFrame, zone: str = SITE_ZONE, line: str = "line"
     the first failing check among too_few_fields, bad_timestamp, bad_url,
     bad_course_id, bad_traffic (null when the line is valid). Input columns are
     kept, so file and arrival metadata travel with the row.
+
+    The parse runs in three settled stages (tokens, then numbers, then text),
+    which also keeps each generated method small enough for the JVM to compile.
     """
-    toks = log.withColumn("_tokens", L.tokens(F.col(line)))
     t = F.col("_tokens")
-    fields = toks.withColumns(
-        {
-            "_n_tokens": F.size(t),
-            "_time_fields": L.log_time_fields(L.raw_log_time(t)),
-            "url": L.url_text(t),
-            "traffic": L.strict_bigint(L.token(t, 9)),
-            "ip": L.token(t, 0),
-        }
-    )
-    timed = _url_fields(fields.withColumn("_epoch", L.epoch_from_fields(F.col("_time_fields"))), "url")
-    located = timed.withColumns(
-        {
-            "event_time": F.timestamp_seconds("_epoch"),
-            "_site": L.site_datetime(F.timestamp_seconds("_epoch"), zone),
-        }
+    tokens = log.withColumn("_tokens", L.tokens(F.col(line)))
+    fields = settle(
+        tokens.withColumns(
+            {
+                "_n_tokens": F.size(t),
+                "_time_fields": L.log_time_fields(L.raw_log_time(t)),
+                "url": L.url_text(t),
+                "_size": L.token(t, 9),
+                "ip": L.token(t, 0),
+            }
+        ).drop("_tokens"),
+        ["_n_tokens", "_time_fields", "url", "_size", "ip"],
     )
+    numbers = _url_fields(
+        fields.withColumns(
+            {
+                "_epoch": L.epoch_from_fields(F.col("_time_fields")),
+                "traffic": L.strict_bigint(F.col("_size")),
+            }
+        ),
+        "url",
+    ).withColumn("_enough_parts", F.size("_parts") >= 4).drop("_time_fields", "_size", "_parts")
+    numbers = settle(numbers, ["_n_tokens", "url", "ip", "_epoch", "traffic", "courseType", "courseId", "_enough_parts"])
     reason = (
         F.when(F.col("_n_tokens") < L.MIN_TOKENS, F.lit(L.TOO_FEW_FIELDS))
         .when(F.col("_epoch").isNull(), F.lit(L.BAD_TIMESTAMP))
-        .when(F.size("_parts") < 4, F.lit(L.BAD_URL))
+        .when(~F.col("_enough_parts"), F.lit(L.BAD_URL))
         .when(F.col("courseId").isNull(), F.lit(L.BAD_COURSE_ID))
         .when(F.col("traffic").isNull(), F.lit(L.BAD_TRAFFIC))
     )
-    parsed = located.withColumns(
+    texts = numbers.withColumns(
         {
-            "time": F.substring("_site", 12, 8),
-            "day": F.substring("_site", 1, 10),
+            "event_time": F.timestamp_seconds("_epoch"),
+            "_local_text": L.local_datetime_text(L.local_seconds(F.timestamp_seconds("_epoch"), zone)),
             "reason": reason,
         }
-    ).drop("_tokens", "_n_tokens", "_time_fields", "_epoch", "_parts", "_site")
+    )
+    parsed = texts.withColumns(
+        {"time": F.substring("_local_text", 12, 8), "day": F.substring("_local_text", 1, 10)}
+    ).drop("_n_tokens", "_epoch", "_enough_parts", "_local_text")
     return settle(parsed, PARSED_COLUMNS)
 
 

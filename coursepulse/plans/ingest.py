@@ -122,7 +122,7 @@ def dedup_clean_log(spark: SparkSession, folder: str, out: str | None = None) ->
     """Write the de-duplicated clean log partitioned by day and return it as written."""
     out = out or fresh_folder(spark, "dedup")
     rows = dedup_clean(tables.access_log(spark, folder), tables.ip_ranges(spark, folder))
-    rows.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(out)
+    rows.write.mode("overwrite").partitionBy("day").parquet(out)
     cols = rows.columns
     return spark.read.parquet(out).select(*cols)
 

@@ -1,8 +1,10 @@
 """Write and read the clean log and reject tables.
 
-The clean log is Parquet partitioned by ``day``. Writes are rebalanced on the
-day so that each day's data lands in a few well-sized files; adaptive
-execution splits a day that holds far more rows than the others.
+The clean log is Parquet partitioned by ``day``. It is written without a
+shuffle: lines arrive roughly in day order, so each task holds few days, and
+Spark's partitioned writer sorts each task's rows by day locally. A shuffle
+on the day would move the whole log only to change file sizes, and would send
+every row of a day to the same few tasks.
 """
 
 from __future__ import annotations
@@ -25,13 +27,7 @@ def check_day(day: str) -> str:
 
 def write_clean_log(clean: DataFrame, path: str) -> None:
     """Replace the whole clean table at ``path`` with ``clean`` (partitioned by day)."""
-    (
-        clean.select(*CLEAN_COLUMNS)
-        .hint("rebalance", "day")
-        .write.mode("overwrite")
-        .partitionBy("day")
-        .parquet(path)
-    )
+    clean.select(*CLEAN_COLUMNS).write.mode("overwrite").partitionBy("day").parquet(path)
 
 
 def replace_clean_day(clean_day: DataFrame, path: str, day: str) -> None:
