@@ -26,7 +26,7 @@ from coursepulse.operators.parse import (
 )
 from coursepulse.sources import logstore, tables
 from coursepulse.sources.workspace import fresh_folder
-from coursepulse.plans.clean_log import IP_CITY_DUCKDB_CTES, PARSED_ONCE_DUCKDB_CTES, over_clean_log
+from coursepulse.plans.clean_log import IP_CITY_DUCKDB_CTES, PARSED_ONCE_DUCKDB_CTES, clean_rows, over_clean_log
 
 DAILY_LOAD_DAY = "2024-03-07"
 
@@ -225,3 +225,47 @@ WITH staged AS (
 SELECT url, courseType, courseId, traffic, ip, city,
        substr(stamp, strpos(stamp, ' ') + 1) AS "time", split_part(stamp, ' ', 1) AS "day"
 FROM clean"""
+
+
+# Single steps of the two jobs, over the site's tables.
+
+
+def scan_staged_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged lines as their four text fields ``datetime, url, traffic, ip`` (later fields ignored,
+    missing ones null)."""
+    fields = F.split(F.col("line"), "\t", -1)
+    return tables.staged_log(spark, folder).select(
+        F.get(fields, 0).alias("datetime"), F.get(fields, 1).alias("url"),
+        F.get(fields, 2).alias("traffic"), F.get(fields, 3).alias("ip"),
+    )
+
+
+def derive_day_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct staged date-time with the partition day and time of day it splits into
+    (text before and after the first space; null time when there is no space)."""
+    stamps = scan_staged_log(spark, folder).where(F.col("ip").isNotNull()).select("datetime").distinct()
+    halves = F.split(F.col("datetime"), " ", 2)
+    return stamps.select("datetime", F.get(halves, 0).alias("day"), F.get(halves, 1).alias("time"))
+
+
+def type_clean_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid raw lines typed and laid out in the eight clean-log columns, without writing them."""
+    return clean_columns(clean_rows(spark, folder))
+
+
+def scan_clean_log(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the clean log, then scan it back with its schema (``day`` stays text)."""
+    out = out or fresh_folder(spark, "scan-clean")
+    ingest(tables.access_log(spark, folder), tables.ip_ranges(spark, folder), out)
+    return logstore.read_clean_log(spark, f"{out}/clean_log")
+
+
+SCAN_STAGED_LOG_DUCKDB = (
+    "SELECT f[1] AS datetime, f[2] AS url, f[3] AS traffic, f[4] AS ip "
+    "FROM (SELECT string_split(line, chr(9)) AS f FROM staged_log)"
+)
+DERIVE_DAY_TIME_DUCKDB = (
+    "SELECT DISTINCT f[1] AS datetime, split_part(f[1], ' ', 1) AS day, "
+    "CASE WHEN strpos(f[1], ' ') > 0 THEN substr(f[1], strpos(f[1], ' ') + 1) END AS time "
+    "FROM (SELECT string_split(line, chr(9)) AS f FROM staged_log) WHERE f[4] IS NOT NULL"
+)
