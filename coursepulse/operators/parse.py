@@ -21,7 +21,7 @@ from coursepulse import SITE_ZONE
 from coursepulse.functions import logline as L
 from coursepulse.schemas import CLEAN_COLUMNS
 
-PARSED_COLUMNS = ["event_time", "url", "courseType", "courseId", "traffic", "ip", "time", "day", "reason"]
+PARSED_COLUMNS = ["event_time", "url", "courseType", "courseId", "traffic", "ip", "status", "time", "day", "reason"]
 """Columns a parse adds to each line."""
 
 
@@ -56,7 +56,8 @@ def parse_access_lines(log: DataFrame, zone: str = SITE_ZONE, line: str = "line"
     """Add the parsed fields of each log line, its event instant and its reject reason.
 
     Added columns: ``event_time`` (absolute instant of the request), the clean
-    columns ``url, courseType, courseId, traffic, ip, time, day`` and ``reason``,
+    columns ``url, courseType, courseId, traffic, ip, time, day``, ``status``
+    (token 8, the HTTP status as written) and ``reason``,
     the first failing check among too_few_fields, bad_timestamp, bad_url,
     bad_course_id, bad_traffic (null when the line is valid). Input columns are
     kept, so file and arrival metadata travel with the row.
@@ -74,9 +75,10 @@ def parse_access_lines(log: DataFrame, zone: str = SITE_ZONE, line: str = "line"
                 "url": L.url_text(t),
                 "_size": L.token(t, 9),
                 "ip": L.token(t, 0),
+                "status": L.token(t, 8),
             }
         ).drop("_tokens"),
-        ["_n_tokens", "_time_fields", "url", "_size", "ip"],
+        ["_n_tokens", "_time_fields", "url", "_size", "ip", "status"],
     )
     numbers = _url_fields(
         fields.withColumns(
@@ -87,7 +89,9 @@ def parse_access_lines(log: DataFrame, zone: str = SITE_ZONE, line: str = "line"
         ),
         "url",
     ).withColumn("_enough_parts", F.size("_parts") >= 4).drop("_time_fields", "_size", "_parts")
-    numbers = settle(numbers, ["_n_tokens", "url", "ip", "_epoch", "traffic", "courseType", "courseId", "_enough_parts"])
+    numbers = settle(
+        numbers, ["_n_tokens", "url", "ip", "status", "_epoch", "traffic", "courseType", "courseId", "_enough_parts"]
+    )
     reason = (
         F.when(F.col("_n_tokens") < L.MIN_TOKENS, F.lit(L.TOO_FEW_FIELDS))
         .when(F.col("_epoch").isNull(), F.lit(L.BAD_TIMESTAMP))

@@ -188,6 +188,20 @@ def crawler_ips(spark: SparkSession, folder: str, min_share: float = 0.01) -> Da
     )
 
 
+def status_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests and bytes per site day, course type and HTTP status class of the clean log.
+
+    The class is the status's first digit followed by ``xx`` (``2xx``, ``4xx``,
+    ...) when the status is three digits, else ``other``; failing pages can
+    then be read next to the traffic they carry.
+    """
+    rows = clean_rows(spark, folder, with_city=False)
+    status_class = F.when(F.col("status").rlike(r"\A[1-5][0-9]{2}\z"), F.concat(F.substring("status", 1, 1), F.lit("xx")))
+    return rows.groupBy("day", "courseType", F.coalesce(status_class, F.lit("other")).alias("status_class")).agg(
+        F.count(F.lit(1)).alias("requests"), F.sum("traffic").cast("bigint").alias("traffics")
+    )
+
+
 def heavy_responses(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The ``k`` largest responses of each site day with the course and client behind them.
 
@@ -273,3 +287,8 @@ HEAVY_RESPONSES_DUCKDB = over_clean_log(
     ', r AS (SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY traffic DESC, url, ip, "time") AS INTEGER) '
     'AS rank, traffic, courseType, courseId, url, ip, "time" FROM clean) SELECT * FROM r WHERE rank <= 10'
 )
+STATUS_MIX_DUCKDB = over_clean_log(
+    "SELECT day, courseType, CASE WHEN regexp_full_match(status, '[1-5][0-9]{2}') THEN substr(status, 1, 1) || 'xx' "
+    "ELSE 'other' END AS status_class, count(*) AS requests, CAST(sum(traffic) AS BIGINT) AS traffics "
+    "FROM clean GROUP BY ALL"
+)

@@ -46,7 +46,7 @@ tokens AS (
   FROM access_log
 ), fields AS (
   SELECT *, len(t) AS n_tokens, t[4] || ' ' || t[5] AS raw_time,
-         replace(t[11], '"', '') AS url, t[10] AS size_text, t[1] AS ip
+         replace(t[11], '"', '') AS url, t[10] AS size_text, t[1] AS ip, t[9] AS status
   FROM tokens
 ), cut AS (
   SELECT *, regexp_extract(raw_time, '(?s)^[^\[]*\[(.*)\][^\]]*$', 1) AS inner_time,
@@ -62,7 +62,7 @@ tokens AS (
     CASE WHEN regexp_full_match(size_text, '[+-]?[0-9]+') THEN TRY_CAST(size_text AS BIGINT) END AS traffic
   FROM cut
 ), parsed AS (
-  SELECT file, line_no, received_at, line, event_time, url, courseType, courseId, traffic, ip,
+  SELECT file, line_no, received_at, line, event_time, url, courseType, courseId, traffic, ip, status,
     strftime(timezone('Asia/Shanghai', event_time), '%H:%M:%S') AS "time",
     strftime(timezone('Asia/Shanghai', event_time), '%Y-%m-%d') AS "day",
     CASE WHEN n_tokens < 11 THEN 'too_few_fields'
