@@ -147,7 +147,7 @@ def parse_staged_lines(staged: DataFrame, line: str = "line") -> DataFrame:
             "reason": reason,
         }
     ).drop("_fields", "_n_fields", "_stamp", "_halves", "_parts")
-    return settle(typed, [c for c in PARSED_COLUMNS if c != "event_time"])
+    return settle(typed, ["url", "courseType", "courseId", "traffic", "ip", "time", "day", "reason"])
 
 
 def valid(parsed: DataFrame) -> DataFrame:
