@@ -90,25 +90,55 @@ def course_unique_visitors(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+BUCKETS_PER_DOUBLING = 16
+"""Resolution of the value buckets used to locate a rank (16 buckets per power of two)."""
+
+
+def _value_bucket(v):
+    """A bucket number that never decreases as the value grows (log scale, sign kept)."""
+    magnitude = F.floor(F.log2(F.abs(v).cast("double") + 1) * BUCKETS_PER_DOUBLING)
+    return F.signum(v).cast("bigint") * magnitude.cast("bigint")
+
+
 def nearest_rank(counts: DataFrame, keys: list[str], value: str, fractions: dict[str, float]) -> DataFrame:
     """Exact nearest-rank quantiles of ``value`` per ``keys`` from ``(keys, value, n)`` counts.
 
-    ``counts`` holds how many rows carry each value, so the window below
-    sorts distinct values rather than rows. The quantile at fraction p is the
-    least value whose cumulative count reaches ``ceil(p * total)``.
+    The quantile at fraction p is the least value whose cumulative count
+    reaches ``ceil(p * total)``. To keep one large group from being sorted in
+    one task, values are first counted per log-scale bucket; the small table
+    of bucket totals tells which bucket holds each target rank, and only the
+    values of those buckets are then ordered, each bucket on its own.
+    The value counts are read twice, so they are checkpointed once (into the
+    cluster's shared checkpoint folder) rather than recomputed from the log.
+    Returns ``keys``, one column per fraction and ``_max``.
     """
-    w = Window.partitionBy(*keys).orderBy(value)
-    cum = counts.withColumns(
+    bucketed = counts.withColumn("_bucket", _value_bucket(F.col(value))).checkpoint()
+    per_bucket = bucketed.groupBy(*keys, "_bucket").agg(F.sum("n").alias("_bn"), F.max(value).alias("_bmax"))
+    by_bucket = Window.partitionBy(*keys).orderBy("_bucket")
+    cum = per_bucket.withColumns(
         {
-            "_cum": F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, 0)),
-            "_total": F.sum("n").over(Window.partitionBy(*keys)),
+            "_after": F.sum("_bn").over(by_bucket.rowsBetween(Window.unboundedPreceding, 0)),
+            "_total": F.sum("_bn").over(Window.partitionBy(*keys)),
         }
     )
-    aggs = [
-        F.min(F.when(F.col("_cum") >= F.ceil(F.col("_total") * F.lit(p)), F.col(value))).alias(name)
-        for name, p in fractions.items()
-    ]
-    return cum.groupBy(*keys).agg(*aggs, F.max(value).alias("_max"))
+    targets = cum.select(
+        *keys, "_bucket", "_after", "_bn",
+        F.explode(F.array(*[F.struct(F.lit(name).alias("q"), F.ceil(F.col("_total") * F.lit(p)).alias("t"))
+                            for name, p in fractions.items()])).alias("_target"),
+    ).where((F.col("_target.t") <= F.col("_after")) & (F.col("_target.t") > F.col("_after") - F.col("_bn")))
+    wanted = targets.select(
+        *keys, "_bucket", F.col("_target.q").alias("_q"),
+        (F.col("_target.t") - (F.col("_after") - F.col("_bn"))).alias("_rank_in_bucket"),
+    )
+    in_bucket = bucketed.join(wanted, [*keys, "_bucket"])
+    by_value = Window.partitionBy(*keys, "_bucket", "_q").orderBy(value)
+    ranked = in_bucket.withColumn("_run", F.sum("n").over(by_value.rowsBetween(Window.unboundedPreceding, 0)))
+    picked = ranked.where(F.col("_run") >= F.col("_rank_in_bucket")).groupBy(*keys, "_q").agg(
+        F.min(value).alias("_v")
+    )
+    wide = picked.groupBy(*keys).pivot("_q", list(fractions)).agg(F.first("_v"))
+    maxima = per_bucket.groupBy(*keys).agg(F.max("_bmax").alias("_max"))
+    return wide.join(maxima, keys)
 
 
 def traffic_quantiles(spark: SparkSession, folder: str) -> DataFrame:

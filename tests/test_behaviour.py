@@ -11,6 +11,7 @@ from coursepulse.plans.behaviour import co_visits
 
 
 def _rows(seed=3):
+    """Clean-log rows made up for the test."""
     rng = random.Random(seed)
     base = dt.datetime(2024, 3, 1, 0, 0)
     rows = []
@@ -101,3 +102,21 @@ def test_connected_components_match_union_find(spark):
     df = spark.createDataFrame(edges, "src BIGINT, dst BIGINT")
     got = {r.node: r.component for r in connected_components(df).collect()}
     assert got == want
+
+
+def test_nearest_rank_matches_sorting(spark):
+    from coursepulse.plans.analytics import nearest_rank
+
+    rng = random.Random(9)
+    # One group holds most values, including negatives, zeros and repeats (made up for the test).
+    values = [("hot", rng.choice([rng.randrange(-50, 50), rng.randrange(0, 10**9), 0, 7])) for _ in range(3000)]
+    values += [(f"g{i}", rng.randrange(0, 100)) for i in range(40) for _ in range(rng.randrange(1, 6))]
+    df = spark.createDataFrame(values, "k STRING, v BIGINT").groupBy("k", "v").count().withColumnRenamed("count", "n")
+    got = {r.k: (r.p50, r.p95, r._max) for r in nearest_rank(df, ["k"], "v", {"p50": 0.5, "p95": 0.95}).collect()}
+    groups = {}
+    for k, v in values:
+        groups.setdefault(k, []).append(v)
+    for k, vs in groups.items():
+        vs.sort()
+        n = len(vs)
+        assert got[k] == (vs[-(-n // 2) - 1], vs[-(-95 * n // 100) - 1], vs[-1]), k

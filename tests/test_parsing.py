@@ -5,6 +5,7 @@ from pyspark.sql import Row
 
 from coursepulse.operators.parse import parse_access_lines, parse_staged_lines
 
+# Log lines below are made up for the test, many of them deliberately malformed.
 TEMPLATE = '10.0.0.1 - - [{time}] "GET /api HTTP/1.1" 200 {size} "{url}" "-" uid=1'
 
 # (time, size, url) -> (day, time, courseType, courseId, traffic) or a reject reason.

@@ -14,6 +14,7 @@ LOG = "file STRING, line_no BIGINT, received_at TIMESTAMP, line STRING"
 
 
 def _line(i, course, minute):
+    """A log line made up for the test."""
     return (f'1.1.1.{i % 4} - - [01/03/2024:10:{minute:02d}:00 +0800] "GET /x HTTP/1.1" 200 {i} '
             f'"http://h/article/{course}" "-" cid=0')
 
