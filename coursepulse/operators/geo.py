@@ -45,27 +45,44 @@ def _blocks(start: Column, end: Column) -> Column:
     return F.explode(F.sequence(F.shiftright(start, BLOCK_BITS), F.shiftright(end, BLOCK_BITS)))
 
 
+def _next_across_blocks(points: DataFrame, pos: str, found: str) -> DataFrame:
+    """Fill ``found`` where it is null with the least ``pos`` of the next block that has one.
+
+    ``points`` has ``_blk`` and ``pos``. Only one row per /16 block (at most
+    65,536 rows, whatever the input size) is ordered across blocks.
+    """
+    firsts = points.groupBy("_blk").agg(F.min(pos).alias("_blk_first"))
+    following = firsts.select(
+        "_blk", F.lead("_blk_first").over(Window.orderBy("_blk")).alias("_next_blk_first")
+    )
+    return points.join(following, "_blk", "left").withColumn(
+        found, F.coalesce(F.col(found), F.col("_next_blk_first"))
+    ).drop("_next_blk_first")
+
+
 def resolve_ranges(ranges: DataFrame) -> DataFrame:
     """Disjoint maximal runs ``(ip_start, ip_end, city)`` covering every address some usable
     range contains; ``city`` is the winning range's city and may be null.
 
-    Steps, all on the (small) range table: cut the address line at every range
-    boundary into elementary intervals; find the ranges covering each interval
-    through the /16 block join; keep the winner by (width, -ip_start, city, nulls
-    last); merge neighbouring intervals with the same winning city. Ordering the
-    boundaries is a window over the whole range table: it is bounded by the size
-    of that dimension, never by the logs.
+    Steps: cut the address line at every range boundary into elementary
+    intervals; find the ranges covering each interval through the /16 block
+    join and keep the winner by (width, -ip_start, city, nulls last); merge
+    neighbouring intervals with the same winning city. Every ordering runs
+    within one /16 block, plus one ordering of per-block summaries (at most
+    65,536 rows), so no step holds the whole range table in one task.
     """
     r = usable_ranges(ranges)
     points = (
         r.select(F.col("ip_start").alias("p"))
         .union(r.select((F.col("ip_end") + 1).alias("p")))
         .distinct()
+        .withColumn("_blk", F.shiftright("p", BLOCK_BITS))
+    )
+    in_block = Window.partitionBy("_blk").orderBy("p")
+    nexts = _next_across_blocks(points.withColumn("_next", F.lead("p").over(in_block)), "p", "_next")
+    intervals = nexts.select(F.col("p").alias("e_start"), (F.col("_next") - 1).alias("e_end")).where(
+        F.col("e_end").isNotNull()
     )
-    by_point = Window.orderBy("p")
-    intervals = points.select(
-        F.col("p").alias("e_start"), (F.lead("p").over(by_point) - 1).alias("e_end")
-    ).where(F.col("e_end").isNotNull())
 
     covering = r.select(
         "ip_start", "ip_end", "city", _blocks(F.col("ip_start"), F.col("ip_end")).alias("block")
@@ -88,18 +105,49 @@ def resolve_ranges(ranges: DataFrame) -> DataFrame:
         .select("e_start", "e_end", F.col("w.city").alias("city"))
     )
 
-    by_start = Window.orderBy("e_start")
-    prev_end = F.lag("e_end").over(by_start)
-    prev_city = F.lag("city").over(by_start)
-    starts_run = prev_end.isNull() | (prev_end + 1 != F.col("e_start")) | ~prev_city.eqNullSafe(F.col("city"))
-    runs = winners.withColumn("new_run", starts_run.cast("int")).withColumn(
-        "run", F.sum("new_run").over(by_start.rowsBetween(Window.unboundedPreceding, 0))
+    # An interval starts a run unless the interval ending just before it has the
+    # same city, and ends one unless the interval starting just after it does.
+    before = winners.select(
+        (F.col("e_end") + 1).alias("e_start"), F.col("city").alias("_before_city"), F.lit(True).alias("_has_before")
+    )
+    after = winners.select(
+        (F.col("e_start") - 1).alias("e_end"), F.col("city").alias("_after_city"), F.lit(True).alias("_has_after")
+    )
+    joined = winners.join(before, "e_start", "left").join(after, "e_end", "left")
+    same_before = F.coalesce(F.col("_has_before"), F.lit(False)) & F.col("_before_city").eqNullSafe(F.col("city"))
+    same_after = F.coalesce(F.col("_has_after"), F.lit(False)) & F.col("_after_city").eqNullSafe(F.col("city"))
+    marked = joined.select("e_start", "e_end", "city", (~same_before).alias("_starts"), (~same_after).alias("_ends"))
+
+    # Runs never interleave, so each run start pairs with the first run end at or after it.
+    events = (
+        marked.where("_starts").select(F.col("e_start").alias("p"), "city", F.lit(True).alias("_is_start"))
+        .unionByName(
+            marked.where("_ends").select(
+                F.col("e_end").alias("p"), F.lit(None).cast("string").alias("city"), F.lit(False).alias("_is_start")
+            )
+        )
+        .withColumn("_blk", F.shiftright("p", BLOCK_BITS))
+    )
+    ahead = Window.partitionBy("_blk").orderBy("p", F.col("_is_start").desc()).rowsBetween(
+        Window.currentRow, Window.unboundedFollowing
+    )
+    paired = events.withColumn(
+        "_end", F.first(F.when(~F.col("_is_start"), F.col("p")), ignorenulls=True).over(ahead)
+    )
+    # A run that leaves its block ends at the first run end of a later block; only
+    # one row per block is ordered to find it.
+    per_block = events.groupBy("_blk").agg(F.min(F.when(~F.col("_is_start"), F.col("p"))).alias("_blk_end"))
+    later = Window.orderBy("_blk").rowsBetween(1, Window.unboundedFollowing)
+    following = per_block.select("_blk", F.first("_blk_end", ignorenulls=True).over(later).alias("_next_end"))
+    return (
+        paired.where("_is_start")
+        .join(following, "_blk", "left")
+        .select(
+            F.col("p").alias("ip_start"),
+            F.coalesce(F.col("_end"), F.col("_next_end")).alias("ip_end"),
+            "city",
+        )
     )
-    return runs.groupBy("run").agg(
-        F.min("e_start").alias("ip_start"),
-        F.max("e_end").alias("ip_end"),
-        F.first("city").alias("city"),
-    ).drop("run")
 
 
 def flatten_ranges(ranges: DataFrame) -> DataFrame:
