@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coursepulse.llm.decontaminate import find_leaks
 from coursepulse.llm.frames import bound_batches, table
 from coursepulse.llm.line_dedup import drop_shared_lines
+from coursepulse.llm.line_quality import judge_documents
 from coursepulse.llm.packing import pack_documents
 from coursepulse.llm.sharding import assign_shards
 from coursepulse.llm.simhash import near_duplicates
 from coursepulse.llm.tokens import prefix_tokens, vocabulary_path
+from coursepulse.llm.warc import read_warc, write_warc
+from coursepulse.sources.workspace import fresh_folder
 
 MAX_TOKENS = 1024
 
@@ -54,3 +58,27 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset",
         "window", "step_group",
     )
+
+
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts that describe each document's text, and whether it reads like content."""
+    judged = judge_documents(table(spark, folder, "documents"), table(spark, folder, "labels"))
+    return judged.select("doc_id", "quality.*").select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        "content_share",
+    )
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, word for word or with other numbers, names or units."""
+    return find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages, then list what the archives hold for each of them."""
+    path = fresh_folder(spark, "warc")
+    write_warc(table(spark, folder, "pages"), path)
+    return read_warc(spark, path).select(
+        F.col("page").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"),
+    )
