@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coursepulse.llm.chat import format_conversations, read_conversations, text_part
 from coursepulse.llm.decontaminate import find_leaks
 from coursepulse.llm.frames import bound_batches, table
 from coursepulse.llm.line_dedup import drop_shared_lines
 from coursepulse.llm.line_quality import judge_documents
 from coursepulse.llm.packing import pack_documents
+from coursepulse.llm.passages import find_shared_passages
 from coursepulse.llm.sharding import assign_shards
 from coursepulse.llm.simhash import near_duplicates
 from coursepulse.llm.tokens import prefix_tokens, vocabulary_path
@@ -82,3 +84,22 @@ def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         F.col("page").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         F.col("refers_to").cast("long").alias("refers_to"),
     )
+
+
+def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that a document shares with an earlier one."""
+    return find_shared_passages(table(spark, folder, "documents"))
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations of plain texts (``conv_id, turn, role, text``) and digest what can be read back."""
+    back = read_conversations(format_conversations(turns, text_part("text")))
+    lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return back.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.char_length("loss_text").cast("long").alias("loss_chars"),
+        F.sha2("loss_text", 256).alias("loss_sha256"),
+        F.char_length("formatted").cast("long").alias("formatted_chars"),
+    )
