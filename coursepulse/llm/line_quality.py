@@ -204,3 +204,9 @@ def judge_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     """
     bound_batches(docs.sparkSession)
     return docs.withColumn("quality", judge(text_col, train(docs, labels, id_col, text_col)))
+
+
+def keep_good(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that :func:`judge` keeps, their columns as they are."""
+    bound_batches(docs.sparkSession)
+    return docs.where(judge(text_col, train(docs, labels, id_col, text_col))["kept"])

@@ -107,3 +107,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"),
         F.col("least").alias("component_id"),
     )
+
+
+def keep_firsts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 3,
+                max_bits: int = 2) -> DataFrame:
+    """``docs`` with only the least id of each group of :func:`near_duplicates`; columns stay as they are.
+
+    Rows that share an id stay or go together, and rows without an id stay.
+    """
+    groups = near_duplicates(docs.select(id_col, text_col), id_col, text_col, width, max_bits)
+    gone = groups.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct()
+    return docs.join(gone, id_col, "left_anti").select(*docs.columns)
