@@ -27,7 +27,7 @@ from coursepulse.llm.frames import bound_batches, utf8
 
 WINDOW = 5
 MIN_COVERAGE = 0.8
-MIN_CONSISTENT = 0.8
+MIN_CONSISTENT = 0.9
 BLOCK_ITEMS = 10_000
 WORDS_KEPT = 300_000
 
