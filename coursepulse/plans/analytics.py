@@ -212,7 +212,7 @@ def crawler_ips(spark: SparkSession, folder: str, min_share: float = 0.01) -> Da
     rows = clean_rows(spark, folder, with_city=False)
     per_ip = rows.groupBy("day", "ip").agg(F.count(F.lit(1)).alias("requests"))
     totals = rows.groupBy("day").agg(F.count(F.lit(1)).alias("total"))
-    joined = per_ip.join(F.broadcast(totals), "day")
+    joined = per_ip.join(totals, "day")
     return joined.where(F.col("requests") >= F.col("total") * F.lit(min_share)).select(
         "day", "ip", "requests", (F.col("requests") / F.col("total")).alias("share")
     )

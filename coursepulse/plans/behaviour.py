@@ -13,6 +13,8 @@ from coursepulse.operators.sessions import sessions, transitions
 from coursepulse.plans.clean_log import clean_rows, over_clean_log
 
 MIN_CO_VISITS = 5
+BASKET_PART = 50
+"""Courses of one basket that a task pairs with the rest."""
 
 
 def visitor_sessions(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,18 +46,21 @@ def co_visits(rows: DataFrame, min_support: int = MIN_CO_VISITS) -> DataFrame:
 
     Baskets are de-duplicated first (repeats add no weight), and a course seen
     in fewer than ``min_support`` address-days is dropped before pairing, since
-    no pair holding it can reach the support. The pairing join is on the
-    basket key; adaptive execution splits a basket that is far larger than
-    the others, such as a crawler's.
+    no pair holding it can reach the support. A large basket, such as a
+    crawler's, is dealt into parts by its first course, and each part is paired
+    with the whole basket in a task of its own.
     """
     baskets = rows.select("ip", "day", "courseId").distinct()
     frequent = baskets.groupBy("courseId").agg(F.count(F.lit(1)).alias("_support")).where(
         F.col("_support") >= min_support
     )
     kept = baskets.join(frequent.select("courseId"), "courseId", "left_semi")
-    a = kept.select("ip", "day", F.col("courseId").alias("course_a"))
-    b = kept.select("ip", "day", F.col("courseId").alias("course_b"))
-    pairs = a.join(b, ["ip", "day"]).where(F.col("course_a") < F.col("course_b"))
+    parts = kept.groupBy("ip", "day").agg((1 + F.floor(F.count(F.lit(1)) / BASKET_PART)).alias("_parts"))
+    sized = kept.join(parts.where("_parts > 1"), ["ip", "day"], "left").fillna(1, ["_parts"])
+    a = sized.select("ip", "day", F.pmod(F.xxhash64("courseId"), "_parts").alias("_part"), F.col("courseId").alias("course_a"))
+    b = sized.select("ip", "day", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_parts") - 1)).alias("_part"),
+                     F.col("courseId").alias("course_b"))
+    pairs = a.join(b, ["ip", "day", "_part"]).where(F.col("course_a") < F.col("course_b"))
     counts = pairs.groupBy("course_a", "course_b").agg(F.count(F.lit(1)).alias("ip_days"))
     return counts.where(F.col("ip_days") >= min_support)
 

@@ -25,6 +25,7 @@ from coursepulse.operators.parse import (
     valid,
 )
 from coursepulse.sources import logstore, tables
+from coursepulse.sources.text import read_lines
 from coursepulse.sources.workspace import fresh_folder
 from coursepulse.plans.clean_log import IP_CITY_DUCKDB_CTES, PARSED_ONCE_DUCKDB_CTES, clean_rows, over_clean_log
 
@@ -69,8 +70,8 @@ def format_job(spark: SparkSession, folder: str, out: str | None = None) -> Data
 
 def read_staged_text(spark: SparkSession, path: str) -> DataFrame:
     """Staged text files as ``datetime, url, traffic, ip`` (fields after the fourth ignored)."""
-    fields = F.split(F.col("value"), "\t", -1)
-    return spark.read.text(path).select(
+    fields = F.split(F.col("line"), "\t", -1)
+    return read_lines(spark, path).select(
         F.get(fields, 0).alias("datetime"),
         F.get(fields, 1).alias("url"),
         F.get(fields, 2).alias("traffic"),
@@ -123,8 +124,7 @@ def dedup_clean_log(spark: SparkSession, folder: str, out: str | None = None) ->
     out = out or fresh_folder(spark, "dedup")
     rows = dedup_clean(tables.access_log(spark, folder), tables.ip_ranges(spark, folder))
     rows.write.mode("overwrite").partitionBy("day").parquet(out)
-    cols = rows.columns
-    return spark.read.parquet(out).select(*cols)
+    return logstore.read_numbered_clean_log(spark, out)
 
 
 # Field-level views of the parse, one step at a time.

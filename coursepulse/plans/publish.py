@@ -15,7 +15,7 @@ from coursepulse.operators.leaderboard import leaderboards
 from coursepulse.operators import reports as R
 from coursepulse.operators.sizing import broadcast_if_small
 from coursepulse.plans.clean_log import clean_rows, over_clean_log
-from coursepulse.plans.ingest import ingest
+from coursepulse.plans.ingest import ingest, load_day
 from coursepulse.sources import logstore, tables
 from coursepulse.sources.report_store import REPORTS, ReportStore, import_store
 from coursepulse.sources.workspace import fresh_folder
@@ -44,13 +44,18 @@ def store_reports(store: ReportStore) -> DataFrame:
 
 
 def publish_day(store: ReportStore, day: str, reports: DataFrame) -> None:
-    """Replace ``day`` in all three tables with that day's rows of ``reports`` (possibly none)."""
+    """Replace ``day`` in all three tables with that day's rows of ``reports`` (possibly none).
+
+    The reports are computed once and kept in the shared folder for the three writes.
+    """
+    reports = reports.checkpoint()
     for report in REPORTS:
         store.replace_day(report, day, report_rows(reports, report))
 
 
 def publish_days(store: ReportStore, reports: DataFrame) -> None:
     """Replace every day present in ``reports`` in all three tables, in one write per table."""
+    reports = reports.checkpoint()
     for report in REPORTS:
         store.replace_days(report, report_rows(reports, report))
 
@@ -71,13 +76,15 @@ def run_report(spark: SparkSession, clean_path: str, day: str, store: ReportStor
 # Queries over the site's tables (the store is imported into a fresh folder).
 
 
-def prepare(spark: SparkSession, folder: str, clean: bool = True) -> tuple[str | None, ReportStore]:
-    """Write the clean log from the raw log and copy the stored reports into a fresh store."""
+def prepare(spark: SparkSession, folder: str, day: str | None = None) -> tuple[str, ReportStore]:
+    """Write the clean log (of one ``day`` if given) and copy the stored reports into a fresh store."""
     out = fresh_folder(spark, "reports")
-    clean_path = None
-    if clean:
-        ingest(tables.access_log(spark, folder), tables.ip_ranges(spark, folder), out)
-        clean_path = f"{out}/clean_log"
+    clean_path = f"{out}/clean_log"
+    log, ranges = tables.access_log(spark, folder), tables.ip_ranges(spark, folder)
+    if day is None:
+        ingest(log, ranges, out)
+    else:
+        load_day(log, ranges, clean_path, day)
     store = import_store(
         spark,
         f"{out}/store",
@@ -90,7 +97,7 @@ def prepare(spark: SparkSession, folder: str, clean: bool = True) -> tuple[str |
 
 def report_job(spark: SparkSession, folder: str, day: str = PUBLISH_DAY) -> DataFrame:
     """Recompute one day's three reports and replace that day in the report store."""
-    clean_path, store = prepare(spark, folder)
+    clean_path, store = prepare(spark, folder, day)
     return run_report(spark, clean_path, day, store)
 
 
@@ -106,7 +113,7 @@ def backfill_reports(spark: SparkSession, folder: str, course_type: str = R.DEFA
 
 
 def _publish_one(spark: SparkSession, folder: str, report: str, day: str) -> DataFrame:
-    clean_path, store = prepare(spark, folder)
+    clean_path, store = prepare(spark, folder, day)
     rows = R.filter_day_type(logstore.read_clean_log(spark, clean_path), logstore.check_day(day))
     store.replace_day(report, day, report_rows(R.all_reports(rows), report))
     return store.read(report)
@@ -129,7 +136,7 @@ def publish_traffic_top(spark: SparkSession, folder: str, day: str = PUBLISH_DAY
 
 def replace_report_day(spark: SparkSession, folder: str, day: str = EMPTY_DAY) -> DataFrame:
     """Republish a day whose recomputed reports are empty: the day disappears from all three."""
-    clean_path, store = prepare(spark, folder)
+    clean_path, store = prepare(spark, folder, day)
     run_report(spark, clean_path, day, store)
     return store_reports(store)
 
@@ -187,7 +194,7 @@ def report_drift(spark: SparkSession, folder: str, course_type: str = R.DEFAULT_
     rows = R.filter_day_type(clean_rows(spark, folder, with_city=False), None, course_type)
     computed = R.course_visits(rows).select("day", "courseId", F.col("times").alias("computed_times"))
     both_days = stored.select("day").distinct().join(computed.select("day").distinct(), "day")
-    joined = stored.join(computed, ["day", "courseId"], "full").join(F.broadcast(both_days), "day", "left_semi")
+    joined = stored.join(computed, ["day", "courseId"], "full").join(both_days, "day", "left_semi")
     differs = ~F.col("stored_times").eqNullSafe(F.col("computed_times"))
     return joined.where(differs).select("day", "courseId", "stored_times", "computed_times")
 
@@ -237,9 +244,9 @@ def late_days(clean: DataFrame, lag_hours: int = LATE_LAG_HOURS, zone: str = SIT
 def late_day_rerun(spark: SparkSession, folder: str, lag_hours: int = LATE_LAG_HOURS) -> DataFrame:
     """Find the days whose published reports missed late lines and republish those days."""
     clean_path, store = prepare(spark, folder)
-    days = late_days(clean_rows(spark, folder, with_city=False), lag_hours)
+    days = late_days(clean_rows(spark, folder, with_city=False), lag_hours).checkpoint()
     clean = logstore.read_clean_log(spark, clean_path)
-    rows = R.filter_day_type(clean, None).join(F.broadcast(days.select("day")), "day", "left_semi")
+    rows = R.filter_day_type(clean, None).join(days.select("day"), "day", "left_semi")
     publish_days(store, R.all_reports(rows))
     return days
 

@@ -26,6 +26,11 @@ COLUMN_TYPES = {
 BATCH_SIZE = 1000
 
 
+def quoted(spark: SparkSession, url: str, column: str) -> str:
+    """``column`` quoted as the database at ``url`` expects it."""
+    return spark.sparkContext._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url).quoteIdentifier(column)
+
+
 class JdbcReportStore:
     """Report tables ``day_top``, ``city_top`` and ``traffic_top`` in the database at ``url``."""
 
@@ -48,6 +53,7 @@ class JdbcReportStore:
         """Delete ``day`` from the three tables with one parameterised statement each."""
         check_day(day)
         jvm = self.spark.sparkContext._jvm
+        column = quoted(self.spark, self.url, "day")
         props = jvm.java.util.Properties()
         for k, v in self.properties.items():
             props.setProperty(k, v)
@@ -55,7 +61,7 @@ class JdbcReportStore:
         try:
             conn.setAutoCommit(False)
             for report in REPORT_SCHEMAS:
-                stmt = conn.prepareStatement(f'DELETE FROM {self.tables[report]} WHERE "day" = ?')
+                stmt = conn.prepareStatement(f"DELETE FROM {self.tables[report]} WHERE {column} = ?")
                 try:
                     stmt.setString(1, day)
                     stmt.executeUpdate()

@@ -12,9 +12,13 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from coursepulse.schemas import CLEAN_COLUMNS, CLEAN_LOG, REJECTS
 
+NUMBERED_CLEAN_LOG = "file STRING, line_no BIGINT, " + ", ".join(
+    f"{f.name} {f.dataType.simpleString()}" for f in CLEAN_LOG)
+
 DAY_SHAPE = re.compile(r"\d{4}-\d{2}-\d{2}")
 
 
@@ -43,8 +47,21 @@ def replace_clean_day(clean_day: DataFrame, path: str, day: str) -> None:
 
 
 def read_clean_log(spark: SparkSession, path: str) -> DataFrame:
-    """The clean table at ``path``, ``day`` kept as text, columns in their fixed order."""
-    return spark.read.schema(CLEAN_LOG).parquet(path).select(*CLEAN_COLUMNS)
+    """The clean table at ``path``, ``day`` kept as text, columns in their fixed order.
+
+    An empty ``day`` is stored as a null partition value and read back as empty.
+    """
+    return _with_days(spark.read.schema(CLEAN_LOG).parquet(path)).select(*CLEAN_COLUMNS)
+
+
+def read_numbered_clean_log(spark: SparkSession, path: str) -> DataFrame:
+    """A clean table that also says each row's ``file`` and ``line_no``."""
+    rows = spark.read.schema(NUMBERED_CLEAN_LOG).parquet(path)
+    return _with_days(rows).select("file", "line_no", *CLEAN_COLUMNS)
+
+
+def _with_days(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("day", F.coalesce("day", F.lit("")))
 
 
 def write_rejects(rejects: DataFrame, path: str) -> None:

@@ -18,16 +18,14 @@ from coursepulse.operators import reports as R
 from coursepulse.operators.geo import CityLocator
 from coursepulse.operators.leaderboard import leaderboards
 from coursepulse.operators.parse import clean_columns, parse_access_lines, rejected, valid
-from coursepulse.schemas import CLEAN_COLUMNS, CLEAN_LOG
+from coursepulse.schemas import CLEAN_COLUMNS
 from coursepulse.sources import logstore
-from coursepulse.streaming.sinks import UpdateLog
+from coursepulse.streaming.sinks import BatchCounts, UpdateLog, batch_folder
 from coursepulse.streaming.sources import FILES_PER_TRIGGER, access_log_stream
 
 ALERT_THRESHOLD = 20
-ALERT_LATENESS = "5 days"
 VISIT_WINDOW = "10 minutes"
 VISIT_LATENESS = "2 hours"
-ARRIVAL_LATENESS = "10 minutes"
 
 
 def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -71,27 +69,33 @@ def read_ingest(spark: SparkSession, out: str) -> DataFrame:
 
 def start_dedup_ingest(spark: SparkSession, source: str, ranges: DataFrame, out: str,
                        available_now: bool = False, files_per_trigger: int = FILES_PER_TRIGGER,
-                       lateness: str = ARRIVAL_LATENESS, zone: str = SITE_ZONE) -> StreamingQuery:
+                       zone: str = SITE_ZONE) -> StreamingQuery:
     """Stream clean rows with ``file, line_no`` into ``out/clean_log``, dropping re-delivered copies.
 
-    A re-delivered copy carries the same file, line number and arrival time
-    as the original, so duplicates are dropped on those three columns with a
-    watermark on the arrival time; state for a line is released once the
-    stream has moved ``lateness`` past its arrival.
+    A copy is dropped within its micro-batch, or because an earlier batch has
+    stored its line. A line's copies belong to one day, so only the days of the
+    batch are read back. No line is lost, however late it arrives.
     """
-    log = access_log_stream(spark, source, files_per_trigger).withWatermark("received_at", lateness)
-    once = log.dropDuplicates(["file", "line_no", "received_at"])
-    rows = CityLocator(ranges).locate(valid(parse_access_lines(once, zone)))
-    out_rows = rows.select("file", "line_no", *CLEAN_COLUMNS)
-    return _start(
-        out_rows.writeStream.format("parquet").partitionBy("day").option("path", f"{out}/clean_log"),
-        f"{out}/_checkpoints/clean_log", available_now,
-    )
+    path, locator = f"{out}/clean_log", CityLocator(ranges)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        once = valid(parse_access_lines(batch.dropDuplicates(["file", "line_no"]), zone))
+        rows = locator.locate(once).select("file", "line_no", *CLEAN_COLUMNS).checkpoint()
+        if batch_id:
+            days = [r.day for r in rows.select("day").distinct().collect()]  # one short text for each day of the batch
+            stored = session.read.schema(f"{logstore.NUMBERED_CLEAN_LOG}, batch BIGINT").parquet(path).where(
+                F.col("day").isin(days) & (F.col("batch") < batch_id))
+            rows = rows.join(stored.select("file", "line_no"), ["file", "line_no"], "left_anti")
+        rows.select("file", "line_no", *CLEAN_COLUMNS).write.mode("overwrite").partitionBy("day").parquet(
+            batch_folder(path, batch_id))
+
+    return _start(access_log_stream(spark, source, files_per_trigger).writeStream.foreachBatch(write_batch),
+                  f"{out}/_checkpoints/clean_log", available_now)
 
 
 def read_dedup_ingest(spark: SparkSession, out: str) -> DataFrame:
-    schema = "file STRING, line_no BIGINT, " + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in CLEAN_LOG)
-    return spark.read.schema(schema).parquet(f"{out}/clean_log").select("file", "line_no", *CLEAN_COLUMNS)
+    return logstore.read_numbered_clean_log(spark, f"{out}/clean_log")
 
 
 # Running aggregates.
@@ -138,56 +142,43 @@ def read_city_top(spark: SparkSession, out: str, n: int = R.CITY_TOP_N) -> DataF
     return R.city_top(city_visits_log(out).read(spark), n)
 
 
-def reject_log(out: str) -> UpdateLog:
-    return UpdateLog(f"{out}/reject_monitor", ["received_hour", "reason"], ["lines"])
+def reject_log(out: str) -> BatchCounts:
+    return BatchCounts(f"{out}/reject_monitor", ["received_hour", "reason"], "lines")
 
 
 def start_reject_monitor(spark: SparkSession, source: str, out: str, available_now: bool = False,
-                         files_per_trigger: int = FILES_PER_TRIGGER, lateness: str = ARRIVAL_LATENESS,
-                         zone: str = SITE_ZONE) -> StreamingQuery:
-    """Rejected lines per reason and hour of arrival (UTC hours), with state released once the
-    arrival clock has moved past an hour."""
-    parsed = parse_access_lines(
-        access_log_stream(spark, source, files_per_trigger).withWatermark("received_at", lateness), zone
-    )
-    agg = rejected(parsed).groupBy(F.window("received_at", "1 hour"), "reason").agg(
-        F.count(F.lit(1)).alias("lines")
-    )
-    return _start_update_log(
-        agg.select(F.col("window.start").alias("received_hour"), "reason", "lines"),
-        reject_log(out), f"{out}/_checkpoints/reject_monitor", available_now,
-    )
+                         files_per_trigger: int = FILES_PER_TRIGGER, zone: str = SITE_ZONE) -> StreamingQuery:
+    """Rejected lines per reason and hour of arrival (UTC hours)."""
+    rows = rejected(_parsed(spark, source, files_per_trigger, zone)).select(
+        F.window("received_at", "1 hour")["start"].alias("received_hour"), "reason")
+    return _start(rows.writeStream.foreachBatch(reject_log(out).write_batch), f"{out}/_checkpoints/reject_monitor",
+                  available_now)
 
 
 def read_reject_monitor(spark: SparkSession, out: str) -> DataFrame:
     return reject_log(out).read(spark)
 
 
-def alert_log(out: str) -> UpdateLog:
-    return UpdateLog(f"{out}/crawler_alerts", ["ip", "minute"], ["requests"])
+def request_log(out: str) -> BatchCounts:
+    return BatchCounts(f"{out}/requests_by_minute", ["ip", "minute"], "requests")
 
 
-def start_crawler_alerts(spark: SparkSession, source: str, out: str, threshold: int = ALERT_THRESHOLD,
-                         available_now: bool = False, files_per_trigger: int = FILES_PER_TRIGGER,
-                         lateness: str = ALERT_LATENESS, zone: str = SITE_ZONE) -> StreamingQuery:
-    """Addresses sending more than ``threshold`` timed requests in one minute.
+def start_crawler_alerts(spark: SparkSession, source: str, out: str, available_now: bool = False,
+                         files_per_trigger: int = FILES_PER_TRIGGER, zone: str = SITE_ZONE) -> StreamingQuery:
+    """Timed requests per address and minute, from which alerts are read.
 
-    Counts lines with enough tokens and a real time, whatever their URL or
-    size. Minutes are event-time windows; a minute's state is kept until the
-    event clock passes it by ``lateness``, which covers the longest delivery
-    delay the collector shows.
+    Counts lines with enough tokens and a real time, whatever their URL or size.
     """
-    parsed = parse_access_lines(access_log_stream(spark, source, files_per_trigger), zone)
-    timed = parsed.where(F.col("event_time").isNotNull()).withWatermark("event_time", lateness)
-    counts = timed.groupBy("ip", F.window("event_time", "1 minute")).agg(F.count(F.lit(1)).alias("requests"))
-    alerts = counts.where(F.col("requests") > threshold).select(
-        "ip", F.substring(site_datetime(F.col("window.start"), zone), 1, 16).alias("minute"), "requests"
-    )
-    return _start_update_log(alerts, alert_log(out), f"{out}/_checkpoints/crawler_alerts", available_now)
+    parsed = _parsed(spark, source, files_per_trigger, zone)
+    timed = parsed.where(F.col("event_time").isNotNull() & ~F.col("reason").eqNullSafe("too_few_fields"))
+    rows = timed.select("ip", F.substring(site_datetime(F.col("event_time"), zone), 1, 16).alias("minute"))
+    return _start(rows.writeStream.foreachBatch(request_log(out).write_batch), f"{out}/_checkpoints/crawler_alerts",
+                  available_now)
 
 
-def read_crawler_alerts(spark: SparkSession, out: str) -> DataFrame:
-    return alert_log(out).read(spark)
+def read_crawler_alerts(spark: SparkSession, out: str, threshold: int = ALERT_THRESHOLD) -> DataFrame:
+    """Addresses that sent more than ``threshold`` requests in one minute."""
+    return request_log(out).read(spark).where(F.col("requests") > threshold)
 
 
 def start_windowed_visits(spark: SparkSession, source: str, out: str, available_now: bool = False,

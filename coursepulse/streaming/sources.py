@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coursepulse.schemas import ACCESS_LOG
 
-FILES_PER_TRIGGER = 1
+FILES_PER_TRIGGER = 1000
 
 
 def access_log_stream(spark: SparkSession, path: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:

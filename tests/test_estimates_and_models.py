@@ -72,8 +72,12 @@ def test_anomalies_find_an_injected_spike(spark):
                  requests=100 if i == 9 else 10) for i in range(14)]
     daily += [Row(dimension="course", key="noisy", day=str(base + dt.timedelta(days=i)),
                   requests=[5, 30, 8, 25, 12, 28, 6, 22, 9, 27, 11, 24, 7, 26][i]) for i in range(14)]
-    got = models.anomalies(spark.createDataFrame(daily), 14).collect()
-    assert [(r.key, r.day, r.direction) for r in got] == [("steady", "2024-03-10", "spike")]
+    # A busy key without a row for one day: nobody came.
+    daily += [Row(dimension="city", key="busy", day=str(base + dt.timedelta(days=i)), requests=1000 + i) for i in range(14) if i != 5]
+    days = [str(base + dt.timedelta(days=i)) for i in range(14)]
+    got = models.anomalies(spark.createDataFrame(daily), days).collect()
+    assert sorted((r.key, r.day, r.requests, r.direction) for r in got) == [
+        ("busy", "2024-03-06", 0, "drop"), ("steady", "2024-03-10", 100, "spike")]
 
 
 def test_visitor_segments(spark, data_root):

@@ -74,3 +74,45 @@ def test_update_log_replayed_batch_is_not_counted_twice(spark, scratch):
     log.write_batch(spark.createDataFrame([Row(k="a", n=3), Row(k="b", n=1)]), 1)
     log.write_batch(spark.createDataFrame([Row(k="a", n=3), Row(k="b", n=1)]), 1)
     assert sorted(map(tuple, log.read(spark).collect())) == [("a", 3), ("b", 1)]
+
+
+def _visit(minute: int, ip: str = "1.2.3.4", url: str = "http://h/article/7") -> str:
+    return f'{ip} - - [01/03/2024:10:{minute:02d}:00 +0800] "GET / HTTP/1.1" 200 10 "{url}" "-" -'
+
+
+def _land(spark, source: str, lines: list[str], hour: int, first: int = 0) -> None:
+    """Made-up lines that the collector stored at ``hour``."""
+    rows = [("f.log", first + i, dt.datetime(2024, 3, 1, hour), line) for i, line in enumerate(lines)]
+    spark.createDataFrame(rows, LOG).coalesce(1).write.mode("append").parquet(source)
+
+
+def test_files_that_land_hours_late_lose_nothing(spark, scratch):
+    source, out = f"{scratch}/landing", f"{scratch}/out"
+    ranges = _ranges(spark)
+    late = [_visit(i) for i in range(5)] + ["broken"]
+    for lines, hour, first in [(late, 12, 0), (late, 5, 100), (late, 12, 0)]:  # the last repeats the first
+        _land(spark, source, lines, hour, first)
+        jobs.start_dedup_ingest(spark, source, ranges, out, available_now=True).awaitTermination()
+        jobs.start_reject_monitor(spark, source, out, available_now=True).awaitTermination()
+    kept = [(r.file, r.line_no) for r in jobs.read_dedup_ingest(spark, out).collect()]
+    assert sorted(kept) == [("f.log", n) for n in [*range(5), *range(100, 105)]]
+    rejects = {r.received_hour.hour: r.lines for r in jobs.read_reject_monitor(spark, out).collect()}
+    assert sorted(rejects.values()) == [1, 2]
+
+
+def test_alerts_count_whole_lines_over_all_batches(spark, scratch):
+    source, out = f"{scratch}/landing", f"{scratch}/out"
+    cut = " ".join(_visit(1).split(" ")[:10])
+    for lines, hour in [([_visit(1)] * 15 + [cut] * 10, 3), ([_visit(1)] * 6 + [_visit(2)] * 20, 4)]:
+        _land(spark, source, lines, hour)
+        jobs.start_crawler_alerts(spark, source, out, available_now=True).awaitTermination()
+    assert [tuple(r) for r in jobs.read_crawler_alerts(spark, out).collect()] == [("1.2.3.4", "2024-03-01 10:01", 21)]
+
+
+def test_windows_close_with_the_counts_of_their_minutes(spark, scratch):
+    source, out = f"{scratch}/landing", f"{scratch}/out"
+    later = _visit(0).replace("2024:10", "2024:14")
+    _land(spark, source, [_visit(m) for m in (1, 2, 9, 11, 11)] + [later], 15)
+    jobs.start_windowed_visits(spark, source, out, available_now=True).awaitTermination()
+    got = sorted((r.window_start, r.courseId, r.visits) for r in jobs.read_windowed_visits(spark, out).collect())
+    assert [(c, v) for _, c, v in got] == [(7, 3), (7, 2)]
