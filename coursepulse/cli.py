@@ -14,9 +14,10 @@ import argparse
 from pyspark.sql import SparkSession
 
 from coursepulse.operators import reports as R
-from coursepulse.plans import ingest, publish
-from coursepulse.sources import logstore, tables
+from coursepulse.plans import chain, ingest, publish
+from coursepulse.sources import tables
 from coursepulse.sources.report_store import ReportStore
+from coursepulse.sources.text import read_lines
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -24,8 +25,16 @@ def main(argv: list[str] | None = None) -> None:
     sub = parser.add_subparsers(dest="job", required=True)
     for name in ("ingest", "format", "clean"):
         p = sub.add_parser(name)
-        p.add_argument("--tables", required=True, help="folder with access_log/staged_log/ip_ranges Parquet")
+        p.add_argument("--tables", required=name != "format", help="folder with access_log/staged_log/ip_ranges Parquet")
         p.add_argument("--out", required=True)
+        if name != "ingest":
+            p.add_argument("--text", help="text files to read instead of the log table")
+            p.add_argument("--strict", action="store_true", help="fail on a malformed line")
+    p = sub.add_parser("leaderboard")
+    p.add_argument("--tables", required=True, help="folder with course_catalog Parquet")
+    p.add_argument("--store", required=True)
+    p.add_argument("--day", help="one day; all stored days if left out")
+    p.add_argument("--out", required=True, help="new folder for the JSON texts, by day")
     p = sub.add_parser("load-day")
     p.add_argument("--tables", required=True)
     p.add_argument("--clean", required=True, help="clean table to update")
@@ -40,22 +49,28 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--store", required=True)
     p.add_argument("--type", default=R.DEFAULT_TYPE)
     args = parser.parse_args(argv)
+    if args.job == "format" and not (args.text or args.tables):
+        parser.error("format needs --text or --tables")
 
     spark = SparkSession.builder.appName(f"coursepulse-{args.job}").getOrCreate()
     if args.job == "ingest":
         ingest.ingest(tables.access_log(spark, args.tables), tables.ip_ranges(spark, args.tables), args.out)
     elif args.job == "format":
-        ingest.format_logs(tables.access_log(spark, args.tables), args.out)
+        log = read_lines(spark, args.text) if args.text else tables.access_log(spark, args.tables)
+        ingest.format_logs(log, args.out, strict=args.strict)
     elif args.job == "clean":
-        ingest.clean_staged(tables.staged_log(spark, args.tables), tables.ip_ranges(spark, args.tables), args.out)
+        staged = read_lines(spark, args.text) if args.text else tables.staged_log(spark, args.tables)
+        ingest.clean_staged(staged, tables.ip_ranges(spark, args.tables), args.out, strict=args.strict)
+    elif args.job == "leaderboard":
+        boards = chain.stored_leaderboards(ReportStore(spark, args.store), tables.course_catalog(spark, args.tables), args.day)
+        boards.write.partitionBy("day").text(args.out)
     elif args.job == "load-day":
         ingest.load_day(tables.access_log(spark, args.tables), tables.ip_ranges(spark, args.tables), args.clean,
                         args.day)
     elif args.job == "report":
         publish.run_report(spark, args.clean, args.day, ReportStore(spark, args.store), args.type)
     elif args.job == "backfill":
-        rows = R.filter_day_type(logstore.read_clean_log(spark, args.clean), None, args.type)
-        publish.publish_days(ReportStore(spark, args.store), R.all_reports(rows))
+        chain.backfill(spark, args.clean, ReportStore(spark, args.store), args.type)
 
 
 if __name__ == "__main__":

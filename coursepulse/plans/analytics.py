@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from coursepulse.functions.logline import token, tokens
 from coursepulse.operators.geo import UNKNOWN
 from coursepulse.operators.reports import DEFAULT_TYPE, filter_day_type
 from coursepulse.plans.clean_log import clean_rows, over_clean_log
@@ -232,6 +233,20 @@ def status_mix(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def request_path_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests and bytes per site day and request path (token 6, as written), to see what carries the traffic."""
+    rows = clean_rows(spark, folder, with_city=False)
+    return rows.groupBy("day", token(tokens(F.col("line")), 6).alias("path")).agg(
+        F.count(F.lit(1)).alias("requests"), F.sum("traffic").cast("bigint").alias("traffics")
+    )
+
+
+def city_hour_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests per city and hour of the site day over all days, to compare regional peak hours."""
+    hour = F.substring("time", 1, 2).cast("int").alias("hour")
+    return clean_rows(spark, folder).groupBy("city", hour).agg(F.count(F.lit(1)).alias("requests"))
+
+
 def heavy_responses(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The ``k`` largest responses of each site day with the course and client behind them.
 
@@ -317,6 +332,13 @@ HEAVY_RESPONSES_DUCKDB = over_clean_log(
     ', r AS (SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY traffic DESC, url, ip, "time") AS INTEGER) '
     'AS rank, traffic, courseType, courseId, url, ip, "time" FROM clean) SELECT * FROM r WHERE rank <= 10'
 )
+REQUEST_PATH_MIX_DUCKDB = over_clean_log(
+    "SELECT day, string_split(rtrim(line, ' '), ' ')[7] AS path, count(*) AS requests, "
+    "CAST(sum(traffic) AS BIGINT) AS traffics FROM clean GROUP BY ALL"
+)
+CITY_HOUR_PROFILE_DUCKDB = over_clean_log(
+    "SELECT city, CAST(substr(time, 1, 2) AS INTEGER) AS hour, count(*) AS requests FROM clean GROUP BY ALL"
+)
 STATUS_MIX_DUCKDB = over_clean_log(
     "SELECT day, courseType, CASE WHEN regexp_full_match(status, '[1-5][0-9]{2}') THEN substr(status, 1, 1) || 'xx' "
     "ELSE 'other' END AS status_class, count(*) AS requests, CAST(sum(traffic) AS BIGINT) AS traffics "

@@ -50,15 +50,26 @@ def ingest_job(spark: SparkSession, folder: str, out: str | None = None) -> Data
     return logstore.read_clean_log(spark, f"{out}/clean_log")
 
 
-def format_logs(log: DataFrame, out: str, zone: str = SITE_ZONE) -> None:
+def refuse_rejects(spark: SparkSession, path: str) -> None:
+    """Fail the job if ``path`` holds a rejected line; the message shows the first."""
+    found = logstore.read_rejects(spark, path).head()
+    if found:
+        raise ValueError(f"malformed line ({found.reason}): {found.line!r}; see {path}")
+
+
+def format_logs(log: DataFrame, out: str, zone: str = SITE_ZONE, strict: bool = False) -> None:
     """First pass: ``out/staged`` tab-separated text of lines with enough tokens and a real
-    time; ``out/rejects`` for the others (too_few_fields or bad_timestamp)."""
+    time; ``out/rejects`` for the others (too_few_fields or bad_timestamp).
+
+    With ``strict``, a rejected line fails the job before the text is written."""
     fields = staged_fields(log, zone)
-    staged_text(fields.where(F.col("stage_reason").isNull())).write.mode("overwrite").text(f"{out}/staged")
     logstore.write_rejects(
         fields.where(F.col("stage_reason").isNotNull()).select("line", F.col("stage_reason").alias("reason")),
         f"{out}/rejects",
     )
+    if strict:
+        refuse_rejects(log.sparkSession, f"{out}/rejects")
+    staged_text(fields.where(F.col("stage_reason").isNull())).write.mode("overwrite").text(f"{out}/staged")
 
 
 def format_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -79,11 +90,15 @@ def read_staged_text(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def clean_staged(staged: DataFrame, ranges: DataFrame, out: str) -> None:
-    """Second pass: staged lines (column ``line``) to ``out/clean_log`` and ``out/rejects``."""
+def clean_staged(staged: DataFrame, ranges: DataFrame, out: str, strict: bool = False) -> None:
+    """Second pass: staged lines (column ``line``) to ``out/clean_log`` and ``out/rejects``.
+
+    With ``strict``, a rejected line fails the job before the clean log is written."""
     parsed = parse_staged_lines(staged)
-    logstore.write_clean_log(CityLocator(ranges).locate(valid(parsed)), f"{out}/clean_log")
     logstore.write_rejects(rejected(parsed), f"{out}/rejects")
+    if strict:
+        refuse_rejects(staged.sparkSession, f"{out}/rejects")
+    logstore.write_clean_log(CityLocator(ranges).locate(valid(parsed)), f"{out}/clean_log")
 
 
 def clean_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

@@ -14,6 +14,7 @@ from coursepulse import schemas
 
 TABLE_SCHEMAS = {
     "access_log": schemas.ACCESS_LOG,
+    "member_log": schemas.ACCESS_LOG,
     "staged_log": schemas.STAGED_LOG,
     "ip_ranges": schemas.IP_RANGES,
     "course_catalog": schemas.COURSE_CATALOG,
@@ -36,6 +37,11 @@ def access_log(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "access_log")
 
 
+def member_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Log lines of the members' app servers, in the access log's layout."""
+    return read_table(spark, folder, "member_log")
+
+
 def staged_log(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "staged_log")
 
