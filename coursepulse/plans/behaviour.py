@@ -50,7 +50,7 @@ def co_visits(rows: DataFrame, min_support: int = MIN_CO_VISITS) -> DataFrame:
     crawler's, is dealt into parts by its first course, and each part is paired
     with the whole basket in a task of its own.
     """
-    baskets = rows.select("ip", "day", "courseId").distinct()
+    baskets = rows.select("ip", "day", "courseId").distinct().checkpoint()  # the log is read once
     frequent = baskets.groupBy("courseId").agg(F.count(F.lit(1)).alias("_support")).where(
         F.col("_support") >= min_support
     )
