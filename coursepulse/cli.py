@@ -14,9 +14,9 @@ import argparse
 from pyspark.sql import SparkSession
 
 from coursepulse.operators import reports as R
-from coursepulse.plans import chain, ingest, publish
+from coursepulse.plans import chain, ingest, publish, upkeep
 from coursepulse.sources import tables
-from coursepulse.sources.report_store import ReportStore
+from coursepulse.sources.report_store import REPORTS, ReportStore
 from coursepulse.sources.text import read_lines
 
 
@@ -48,6 +48,16 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--clean", required=True)
     p.add_argument("--store", required=True)
     p.add_argument("--type", default=R.DEFAULT_TYPE)
+    p = sub.add_parser("update", help="take in the lines received since the last run")
+    p.add_argument("--tables", required=True)
+    p.add_argument("--out", required=True)
+    p.add_argument("--store", required=True)
+    p = sub.add_parser("erase-address", help="remove a client address from the logs and reports")
+    p.add_argument("--out", required=True, help="folder with clean_log and rejects")
+    p.add_argument("--store", required=True)
+    p.add_argument("--address", required=True)
+    p = sub.add_parser("compact", help="rewrite the report store with one file a day")
+    p.add_argument("--store", required=True)
     args = parser.parse_args(argv)
     if args.job == "format" and not (args.text or args.tables):
         parser.error("format needs --text or --tables")
@@ -71,6 +81,14 @@ def main(argv: list[str] | None = None) -> None:
         publish.run_report(spark, args.clean, args.day, ReportStore(spark, args.store), args.type)
     elif args.job == "backfill":
         chain.backfill(spark, args.clean, ReportStore(spark, args.store), args.type)
+    elif args.job == "update":
+        upkeep.update(tables.access_log(spark, args.tables), tables.ip_ranges(spark, args.tables), args.out,
+                      ReportStore(spark, args.store))
+    elif args.job == "erase-address":
+        upkeep.erase_address(spark, args.out, ReportStore(spark, args.store), args.address)
+    elif args.job == "compact":
+        for report in REPORTS:
+            ReportStore(spark, args.store).compact(report)
 
 
 if __name__ == "__main__":

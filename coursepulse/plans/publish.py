@@ -7,6 +7,8 @@ in all three report tables; other days are untouched, so any day can be rerun
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,11 +55,30 @@ def publish_day(store: ReportStore, day: str, reports: DataFrame) -> None:
         store.replace_day(report, day, report_rows(reports, report))
 
 
-def publish_days(store: ReportStore, reports: DataFrame) -> None:
-    """Replace every day present in ``reports`` in all three tables, in one write per table."""
+def publish_days(store: ReportStore, reports: DataFrame, days: Iterable[str] = ()) -> None:
+    """Replace every day present in ``reports`` in all three tables, in one write per table.
+
+    Those of ``days`` that have no reports are cleared.
+    """
     reports = reports.checkpoint()
     for report in REPORTS:
         store.replace_days(report, report_rows(reports, report))
+    if days:
+        for day in set(days) - {r.day for r in reports.select("day").distinct().collect()}:
+            for report in REPORTS:
+                store.replace_day(report, day, report_rows(reports, report))
+
+
+def republish(store: ReportStore, clean: DataFrame, days: list[str], course_type: str = R.DEFAULT_TYPE,
+              n: int = R.CITY_TOP_N) -> DataFrame:
+    """Recompute the reports of ``days`` from clean rows and replace them; returns these days as now stored.
+
+    The days are few enough to be listed in the plan, so only their partitions are read.
+    """
+    wanted = F.col("day").isin(days)
+    if days:
+        publish_days(store, R.all_reports(R.filter_day_type(clean, None, course_type).where(wanted), n), days)
+    return store_reports(store).where(wanted)
 
 
 def run_report(spark: SparkSession, clean_path: str, day: str, store: ReportStore,
@@ -253,7 +274,7 @@ def late_day_rerun(spark: SparkSession, folder: str, lag_hours: int = LATE_LAG_H
 
 # DuckDB statements of the same jobs, over the raw tables.
 
-_REPORTS_OF = r"""
+REPORTS_OF_DUCKDB_CTES = r"""
 , arts AS (SELECT * FROM clean WHERE courseType = 'article' {where}),
  per_city AS (SELECT day, courseId, city, count(*) AS times, sum(traffic) AS traffics FROM arts GROUP BY ALL),
  per_course AS (SELECT day, courseId, CAST(sum(times) AS BIGINT) AS times, CAST(sum(traffics) AS BIGINT) AS traffics
@@ -266,7 +287,7 @@ _REPORTS_OF = r"""
   UNION ALL SELECT 'city_top', day, courseId, city, times, timesRank FROM ranked WHERE timesRank <= 3
   UNION ALL SELECT 'traffic_top', day, courseId, NULL, traffics, NULL FROM per_course)
 """
-_STORES = """
+STORES_DUCKDB_CTES = """
 , stores AS (
   SELECT 'day_top' AS report, day, courseId, CAST(NULL AS VARCHAR) AS city, times AS value, CAST(NULL AS INTEGER) AS timesRank FROM day_top_store
   UNION ALL SELECT 'city_top', day, courseId, city, times, timesRank FROM city_top_store
@@ -274,24 +295,24 @@ _STORES = """
 """
 _DAY = "'2024-03-02'"
 
-REPORT_JOB_DUCKDB = over_clean_log(_REPORTS_OF.format(where=f"AND day = {_DAY}") + "SELECT * FROM reports")
-BACKFILL_REPORTS_DUCKDB = over_clean_log(_REPORTS_OF.format(where="") + "SELECT * FROM reports")
+REPORT_JOB_DUCKDB = over_clean_log(REPORTS_OF_DUCKDB_CTES.format(where=f"AND day = {_DAY}") + "SELECT * FROM reports")
+BACKFILL_REPORTS_DUCKDB = over_clean_log(REPORTS_OF_DUCKDB_CTES.format(where="") + "SELECT * FROM reports")
 PUBLISH_DAY_TOP_DUCKDB = over_clean_log(
-    _REPORTS_OF.format(where=f"AND day = {_DAY}")
+    REPORTS_OF_DUCKDB_CTES.format(where=f"AND day = {_DAY}")
     + f"SELECT day, courseId, times FROM day_top_store WHERE day <> {_DAY} "
     "UNION ALL SELECT day, courseId, value FROM reports WHERE report = 'day_top'"
 )
 PUBLISH_CITY_TOP_DUCKDB = over_clean_log(
-    _REPORTS_OF.format(where=f"AND day = {_DAY}")
+    REPORTS_OF_DUCKDB_CTES.format(where=f"AND day = {_DAY}")
     + f"SELECT day, courseId, city, times, timesRank FROM city_top_store WHERE day <> {_DAY} "
     "UNION ALL SELECT day, courseId, city, value, timesRank FROM reports WHERE report = 'city_top'"
 )
 PUBLISH_TRAFFIC_TOP_DUCKDB = over_clean_log(
-    _REPORTS_OF.format(where=f"AND day = {_DAY}")
+    REPORTS_OF_DUCKDB_CTES.format(where=f"AND day = {_DAY}")
     + f"SELECT day, courseId, traffics FROM traffic_top_store WHERE day <> {_DAY} "
     "UNION ALL SELECT day, courseId, value FROM reports WHERE report = 'traffic_top'"
 )
-REPLACE_REPORT_DAY_DUCKDB = "WITH unused_ AS (SELECT 1)" + _STORES + "SELECT * FROM stores WHERE day <> '2024-02-20'"
+REPLACE_REPORT_DAY_DUCKDB = "WITH unused_ AS (SELECT 1)" + STORES_DUCKDB_CTES + "SELECT * FROM stores WHERE day <> '2024-02-20'"
 SCAN_REPORT_STORE_DUCKDB = f"SELECT courseId, times FROM day_top_store WHERE day = {_DAY}"
 
 _BOARD = """

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursepulse.schemas import CLEAN_COLUMNS, CLEAN_LOG, REJECTS
@@ -19,6 +19,9 @@ from coursepulse.schemas import CLEAN_COLUMNS, CLEAN_LOG, REJECTS
 NUMBERED_CLEAN_LOG = "file STRING, line_no BIGINT, " + ", ".join(
     f"{f.name} {f.dataType.simpleString()}" for f in CLEAN_LOG)
 
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+"""How Spark names the partition of null and empty values."""
+
 DAY_SHAPE = re.compile(r"\d{4}-\d{2}-\d{2}")
 
 
@@ -65,8 +68,26 @@ def _with_days(rows: DataFrame) -> DataFrame:
 
 
 def write_rejects(rejects: DataFrame, path: str) -> None:
-    rejects.select("line", "reason").write.mode("overwrite").parquet(path)
+    """Replace the rejects at ``path`` (partitioned by reason)."""
+    rejects.select("line", "reason").write.mode("overwrite").partitionBy("reason").parquet(path)
 
 
 def read_rejects(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(REJECTS).parquet(path)
+
+
+def erase_rows(rows: DataFrame, gone: Column, path: str, by: list[str]) -> None:
+    """Remove the rows for which ``gone`` holds from the table at ``path``, of which ``rows`` are all rows.
+
+    Only partitions (columns ``by``) that hold such a row are written again. New files take the
+    old ones' place once all are written. ``gone`` must be true or false for every row.
+    """
+    name = F.concat_ws("/", *[F.concat(F.lit(f"{c}="), F.coalesce(F.col(c).cast("string"), F.lit(NO_VALUE))) for c in by])
+    held = rows.groupBy(name.alias("name")).agg(F.bool_or(gone).alias("hit"), F.bool_and(gone).alias("whole")).where("hit").collect()
+    partly = [r.name for r in held if not r.whole]
+    if partly:
+        rows.where(name.isin(partly) & ~gone).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
+    for r in held:
+        if r.whole:
+            rows.limit(0).drop(*by).write.mode("overwrite").parquet(f"{path}/{r.name}")

@@ -71,6 +71,21 @@ class ReportStore:
             .parquet(self.path(report))
         )
 
+    def compact(self, report: str) -> None:
+        """Rewrite ``report`` so that each day is one file; its rows stay as they are.
+
+        The new files take the old ones' place once all are written, so a failed run leaves the table as it was.
+        """
+        (
+            self.read(report)
+            .repartition("day")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .option("maxRecordsPerFile", 0)
+            .partitionBy("day")
+            .parquet(self.path(report))
+        )
+
 
 def import_store(spark: SparkSession, root: str, day_top: DataFrame, city_top: DataFrame,
                  traffic_top: DataFrame) -> ReportStore:
