@@ -38,8 +38,11 @@ def sessions(rows: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
     flagged = timed.withColumn("_new", (prev.isNull() | (F.col("_t") - prev > gap)).cast("int"))
     pieced = flagged.withColumn("_piece", F.sum("_new").over(in_chunk.rowsBetween(Window.unboundedPreceding, 0)))
 
-    pieces = pieced.groupBy("ip", "_chunk", "_piece").agg(
+    piece_courses = pieced.groupBy("ip", "_chunk", "_piece", "courseType", "courseId").agg(
         F.min("_t").alias("_start"), F.max("_t").alias("_end"), F.count(F.lit(1)).alias("_n")
+    ).checkpoint()  # the log is read once
+    pieces = piece_courses.groupBy("ip", "_chunk", "_piece").agg(
+        F.min("_start").alias("_start"), F.max("_end").alias("_end"), F.sum("_n").alias("_n")
     )
     by_start = Window.partitionBy("ip").orderBy("_start")
     prev_end = F.lag("_end").over(by_start)
@@ -49,7 +52,6 @@ def sessions(rows: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
     totals = linked.groupBy("ip", "_session").agg(
         F.min("_start").alias("_start"), F.max("_end").alias("_end"), F.sum("_n").alias("requests")
     )
-    piece_courses = pieced.select("ip", "_chunk", "_piece", "courseType", "courseId").distinct()
     courses = (
         piece_courses.join(linked.select("ip", "_chunk", "_piece", "_session"), ["ip", "_chunk", "_piece"])
         .groupBy("ip", "_session")

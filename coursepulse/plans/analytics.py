@@ -60,12 +60,9 @@ def course_type_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def course_visits_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Each article course's requests against the calendar day before."""
-    counts = daily_course_counts(spark, folder)
-    prev = counts.select(
-        "courseId", (F.col("day_number") + 1).alias("day_number"), F.col("times").alias("prev_times")
-    )
-    joined = counts.join(prev, ["courseId", "day_number"], "left")
-    return joined.select(
+    day_before = Window.partitionBy("courseId").orderBy("day_number").rangeBetween(-1, -1)
+    counts = daily_course_counts(spark, folder).withColumn("prev_times", F.sum("times").over(day_before))
+    return counts.select(
         "day", "courseId", "times", "prev_times", (F.col("times") - F.col("prev_times")).alias("change")
     )
 
@@ -180,16 +177,15 @@ def top_city_per_course(spark: SparkSession, folder: str) -> DataFrame:
 def new_vs_returning_ips(spark: SparkSession, folder: str) -> DataFrame:
     """Per day, distinct client addresses split into first seen that day and seen before.
 
-    An address is new on the day of its first clean row, so the new count of a
-    day is the number of addresses whose first day it is; no join is needed.
+    An address is new on the day of its first clean row. The window holds one
+    row for each day of an address, however many requests it sent.
     """
     day_ips = clean_rows(spark, folder, with_city=False).select("day", "ip").distinct()
-    ips = day_ips.groupBy("day").agg(F.count(F.lit(1)).alias("ips"))
-    first = day_ips.groupBy("ip").agg(F.min("day").alias("day")).groupBy("day").agg(
-        F.count(F.lit(1)).alias("new_ips")
+    first = F.min("day").over(Window.partitionBy("ip"))
+    counts = day_ips.withColumn("first", first).groupBy("day").agg(
+        F.count(F.lit(1)).alias("ips"), F.count_if(F.col("day") == F.col("first")).alias("new_ips")
     )
-    joined = ips.join(first, "day", "left").fillna(0, ["new_ips"])
-    return joined.select("day", "ips", "new_ips", (F.col("ips") - F.col("new_ips")).alias("returning_ips"))
+    return counts.select("day", "ips", "new_ips", (F.col("ips") - F.col("new_ips")).alias("returning_ips"))
 
 
 def daily_overview(spark: SparkSession, folder: str) -> DataFrame:
@@ -207,12 +203,11 @@ def daily_overview(spark: SparkSession, folder: str) -> DataFrame:
 def crawler_ips(spark: SparkSession, folder: str, min_share: float = 0.01) -> DataFrame:
     """Addresses sending at least ``min_share`` of a day's clean requests.
 
-    Day totals have one row per calendar day, so they are broadcast to the
-    per-address counts.
+    The counts per address are checkpointed, so the log is read once for them and the day totals.
     """
     rows = clean_rows(spark, folder, with_city=False)
-    per_ip = rows.groupBy("day", "ip").agg(F.count(F.lit(1)).alias("requests"))
-    totals = rows.groupBy("day").agg(F.count(F.lit(1)).alias("total"))
+    per_ip = rows.groupBy("day", "ip").agg(F.count(F.lit(1)).alias("requests")).checkpoint()
+    totals = per_ip.groupBy("day").agg(F.sum("requests").alias("total"))
     joined = per_ip.join(totals, "day")
     return joined.where(F.col("requests") >= F.col("total") * F.lit(min_share)).select(
         "day", "ip", "requests", (F.col("requests") / F.col("total")).alias("share")

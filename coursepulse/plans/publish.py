@@ -213,7 +213,7 @@ def report_drift(spark: SparkSession, folder: str, course_type: str = R.DEFAULT_
         "day", "courseId", F.col("times").alias("stored_times")
     )
     rows = R.filter_day_type(clean_rows(spark, folder, with_city=False), None, course_type)
-    computed = R.course_visits(rows).select("day", "courseId", F.col("times").alias("computed_times"))
+    computed = R.course_visits(rows).select("day", "courseId", F.col("times").alias("computed_times")).checkpoint()
     both_days = stored.select("day").distinct().join(computed.select("day").distinct(), "day")
     joined = stored.join(computed, ["day", "courseId"], "full").join(both_days, "day", "left_semi")
     differs = ~F.col("stored_times").eqNullSafe(F.col("computed_times"))

@@ -46,5 +46,15 @@ def test_no_python_evaluation(spark, small, query):
         assert node not in plan
 
 
+@pytest.mark.parametrize(
+    "query",
+    [analytics.course_visits_trend, analytics.new_vs_returning_ips, analytics.crawler_ips, behaviour.visitor_sessions,
+     behaviour.course_co_visits],
+)
+def test_the_log_is_read_once(spark, small, query):
+    plan = query(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == (query in (analytics.course_visits_trend, analytics.new_vs_returning_ips))  # others start from a checkpoint
+
+
 def test_data_root_has_three_scales(data_root):
     assert {"sf0.001", "sf0.01", "sf0.1"} <= set(os.listdir(data_root))
