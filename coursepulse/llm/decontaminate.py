@@ -15,7 +15,6 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -29,6 +28,7 @@ WINDOW = 5
 MIN_COVERAGE = 0.8
 MIN_CONSISTENT = 0.9
 BLOCK_ITEMS = 10_000
+BLOCK_BYTES = 8 << 20
 WORDS_KEPT = 300_000
 
 UNITS = frozenset(
@@ -152,10 +152,16 @@ class Block:
 
 
 def blocks(benchmark: DataFrame, id_col: str, text_col: str, size: int) -> Iterator[list[tuple[int, bytes]]]:
-    """The benchmark's items, at most ``size`` at a time on this machine."""
+    """The benchmark's items, at most ``size`` and BLOCK_BYTES (or one longer item) at a time on this machine."""
     rows = benchmark.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long"), utf8(text_col)).distinct()
-    items = ((r[0], bytes(r[1])) for r in rows.toLocalIterator())
-    while block := list(islice(items, size)):
+    block, held = [], 0
+    for item, text in rows.toLocalIterator():
+        if block and (len(block) == size or held + len(text) > BLOCK_BYTES):
+            yield block
+            block, held = [], 0
+        block.append((item, bytes(text)))
+        held += len(text)
+    if block:
         yield block
 
 

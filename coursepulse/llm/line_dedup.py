@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from coursepulse.llm.frames import bound_batches, utf8
+from coursepulse.operators.sizing import DIMENSION_BROADCAST_ROWS
 
 SHARD_BYTES = 64 << 20
 """Text for each shard of the line index; lines of this much text fit into one task many times over."""
@@ -157,9 +158,10 @@ def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     ).distinct().checkpoint()
     shards = 1 + size // SHARD_BYTES
     index = index_lines(lines, shards).checkpoint()
-    # the broadcast holds one row of two numbers for every SHARD_BYTES of text
     spread = index.select(F.col("shard").alias("to"), F.col("copies").alias("spread"))
-    sent = lines.withColumn("to", F.pmod("line", F.lit(shards))).join(F.broadcast(spread), "to").select(
+    if shards <= DIMENSION_BROADCAST_ROWS:  # two numbers for every SHARD_BYTES of text
+        spread = F.broadcast(spread)
+    sent = lines.withColumn("to", F.pmod("line", F.lit(shards))).join(spread, "to").select(
         "id", "line", "to", F.pmod(F.xxhash64("id"), F.col("spread")).alias("part")
     )
     copied = index.withColumn("copy", F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies") - 1)))
