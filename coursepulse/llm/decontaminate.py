@@ -2,8 +2,10 @@
 
 Words that a rewrite changes are replaced by typed placeholders, which turns a
 question into a template. Windows of five template words are looked up in a
-hash table of the benchmark's windows. Where a stretch of a document matches
-enough of an item's windows, the placeholders are compared: one value of the
+hash table of the benchmark's windows. A window that an item repeats matches
+at several places, so matches are judged by where they let the item begin, and
+each window of the document stands for one of the item. Where enough of an
+item's windows are matched, the placeholders are compared: one value of the
 item must stand for one value in the document throughout, or the match is
 chance.
 
@@ -13,8 +15,9 @@ in memory; documents are read in place and never shuffled.
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -118,39 +121,55 @@ class Block:
         hashes = window_hashes(template)
         if 0 < len(template) < WINDOW:
             hashes = hashes[:1]
-        met = defaultdict(list)
+        met = defaultdict(set)
         for j in np.flatnonzero(self.filter[hashes >> np.uint64(64 - FILTER_BITS)]).tolist():
             for item, i in self.at.get(int(hashes[j]), ()):
-                met[item].append((j, i))
+                met[item].add((j, i))
         return [best for item, pairs in met.items() if (best := self._judge(item, pairs, words))]
 
-    def _judge(self, item: int, pairs: list[tuple[int, int]], words: list[bytes]) -> tuple | None:
-        """The stretch of the text that matches the item best, if it matches well enough."""
+    def _judge(self, item: int, pairs: set[tuple[int, int]], words: list[bytes]) -> tuple | None:
+        """The place in the text that matches the item best, if it matches well enough."""
         name, own, slots, telling = self.items[item]
-        stretches, reach = [[]], 0
-        for j, i in pairs:
-            start = j - i  # where the item would begin
-            if stretches[-1] and start > reach:
-                stretches.append([])
-            reach = start + len(own) // 2 if not stretches[-1] else reach
-            stretches[-1].append((j, i))
-        best = None
-        for stretch in stretches:
-            coverage = len({i for _, i in stretch}) / telling
-            if coverage < MIN_COVERAGE or best and coverage <= best[3]:
-                continue
-            stands = defaultdict(set)
-            for j, i in stretch:
-                for k in range(min(WINDOW, len(own) - i)):
-                    if slots[i + k]:
-                        stands[own[i + k].strip(b".,;:!?")].add(words[j + k].strip(b".,;:!?"))
-            if sum(len(v) == 1 for v in stands.values()) >= MIN_CONSISTENT * len(stands):
-                first, last = min(j for j, _ in stretch), max(j for j, _ in stretch)
-                changed = sum(v != {k} for k, v in stands.items())
-                best = name, first, min(last + WINDOW, len(words)) - first, coverage, changed
+        if len({i for _, i in pairs}) < MIN_COVERAGE * telling:
+            return None
+        begins = defaultdict(list)  # pairs by where the item would begin
+        for j, i in sorted(pairs):
+            begins[j - i].append((j, i))
+        ordered, best = sorted(begins), None
+        for start in sorted(ordered, key=lambda s: -len(begins[s])):
+            for drift in (0, WINDOW, len(own)):  # words added or left out move the rest of the item
+                near = ordered[bisect_left(ordered, start - drift) : bisect_right(ordered, start + drift)]
+                if sum(len(begins[s]) for s in near) < MIN_COVERAGE * telling:
+                    continue
+                near.sort(key=lambda s: (s != start, -len(begins[s])))
+                matched = _one_to_one(pair for s in near for pair in begins[s])
+                coverage = len(matched) / telling
+                if coverage < MIN_COVERAGE or best and coverage <= best[3]:
+                    continue
+                stands = defaultdict(set)
+                for i, j in matched.items():
+                    for k in range(min(WINDOW, len(own) - i)):
+                        if slots[i + k]:
+                            stands[own[i + k].strip(b".,;:!?")].add(words[j + k].strip(b".,;:!?"))
+                if sum(len(v) == 1 for v in stands.values()) >= MIN_CONSISTENT * len(stands):
+                    first, last = min(matched.values()), max(matched.values())
+                    changed = sum(v != {k} for k, v in stands.items())
+                    best = name, first, min(last + WINDOW, len(words)) - first, coverage, changed
+            if best and best[3] == 1:
+                break
         return best
 
 
+def _one_to_one(pairs: Iterable[tuple[int, int]]) -> dict[int, int]:
+    """The text's window for each of the item's, where earlier pairs go first and no window is used twice."""
+    matched, used = {}, set()
+    for j, i in pairs:
+        if i not in matched and j not in used:
+            matched[i] = j
+            used.add(j)
+    return matched
+
+
 def blocks(benchmark: DataFrame, id_col: str, text_col: str, size: int) -> Iterator[list[tuple[int, bytes]]]:
     """The benchmark's items, at most ``size`` and BLOCK_BYTES (or one longer item) at a time on this machine."""
     rows = benchmark.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long"), utf8(text_col)).distinct()

@@ -68,6 +68,21 @@ def test_questions_are_found_with_other_values(spark, text, changed):
     assert decontaminate.drop_leaking(docs, items).count() == (changed is None)
 
 
+APPLES = "Tom has 3 red apples and Ann has 5 red apples and Bob has 7 red apples. How many red apples do they have?"
+LATE_REPEAT = f"Sam has 4 red apples and eats one. {QUESTION} Then Eve has 9 red apples and eats none."
+
+
+@pytest.mark.parametrize("item, text, changed", [
+    (APPLES, APPLES, 0),
+    (APPLES, f"{APPLES.replace('3', '30').replace('Bob', 'Jim')} {QUESTION}", 2),
+    (APPLES, APPLES.replace("and Bob", "and, as we all know by now, Bob"), 0),
+    (LATE_REPEAT, f"Well. {LATE_REPEAT}", 0),
+])
+def test_questions_with_parallel_phrases_are_found(item, text, changed):
+    found = decontaminate.Block([(7, item.encode())]).leaks(text.encode(), decontaminate.Templates())
+    assert [(x[0], x[4]) for x in found] == [(7, changed)]
+
+
 def test_benchmark_in_blocks_finds_the_same(spark, data_root):
     docs, items = (spark.read.parquet(f"{data_root}/sf0.01/{t}.parquet") for t in ("documents", "benchmark"))
     whole = {tuple(r) for r in decontaminate.find_leaks(docs, items).collect()}
