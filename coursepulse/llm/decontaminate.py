@@ -2,7 +2,8 @@
 
 Words that a rewrite changes are replaced by typed placeholders, which turns a
 question into a template. Windows of five template words are looked up in a
-hash table of the benchmark's windows. A window that an item repeats matches
+hash table of the benchmark's windows, and so are windows with names as plain
+words, since a copy in other letter case does not show what is a name. A window that an item repeats matches
 at several places, so matches are judged by where they let the item begin, and
 each window of the document stands for one of the item. Where enough of an
 item's windows are matched, the placeholders are compared: one value of the
@@ -68,15 +69,16 @@ class Templates:
         found = self.known[raw] = plain, inner, text.rstrip("\"')]")[-1:] in (".", "!", "?", ":")
         return found
 
-    def of(self, text: bytes) -> tuple[list[bytes], np.ndarray]:
-        """The text's words and their template words as hashes."""
-        known, word, start, out = self.known, self._word, True, []
+    def of(self, text: bytes) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+        """The text's words and their template words as hashes, then those with names as plain words."""
+        known, word, start, out, plain = self.known, self._word, True, [], []
         words = text.split()
         for w in words:
             first, inner, ends = known.get(w) or word(w)
             out.append(first if start else inner)
+            plain.append(first)
             start = ends
-        return words, np.array(out, np.uint64)
+        return words, np.array(out, np.uint64), np.array(plain, np.uint64)
 
 
 def window_hashes(template: np.ndarray) -> np.ndarray:
@@ -99,14 +101,14 @@ class Block:
         templates, self.items, self.at = Templates(), [], defaultdict(list)
         self.filter = np.zeros(1 << FILTER_BITS, bool)
         for item, text in items:
-            words, template = templates.of(text)
-            hashes = window_hashes(template)
+            words, template, plain = templates.of(text)
+            hashes, named = window_hashes(template), window_hashes(plain)
             if not len(hashes):
                 continue
             slots = np.isin(template, SLOTS)
             width = min(WINDOW, len(words))
             telling = [i for i in range(len(hashes)) if not slots[i : i + width].all()]  # else any names would match
-            entries = [(int(hashes[i]), i) for i in telling]
+            entries = [(int(form[i]), i) for form in (hashes, named) for i in telling]
             if telling[:1] == [0]:  # in a document, the item may follow words of the same sentence
                 inner = np.append(np.uint64(templates.known[words[0]][1]), template[1:width])
                 entries.append((int(window_hashes(inner)[0]), 0))
@@ -117,14 +119,13 @@ class Block:
 
     def leaks(self, text: bytes, templates: Templates) -> list[tuple[int, int, int, float, int]]:
         """``item_id, start_word, n_words, coverage, changed`` for each item found in the text."""
-        words, template = templates.of(text)
-        hashes = window_hashes(template)
-        if 0 < len(template) < WINDOW:
-            hashes = hashes[:1]
+        words, template, plain = templates.of(text)
+        hashes, named = window_hashes(template), window_hashes(plain)
         met = defaultdict(set)
-        for j in np.flatnonzero(self.filter[hashes >> np.uint64(64 - FILTER_BITS)]).tolist():
-            for item, i in self.at.get(int(hashes[j]), ()):
-                met[item].add((j, i))
+        for form, new in ((hashes, True), (named, named != hashes)):
+            for j in np.flatnonzero(self.filter[form >> np.uint64(64 - FILTER_BITS)] & new).tolist():
+                for item, i in self.at.get(int(form[j]), ()):
+                    met[item].add((j, i))
         return [best for item, pairs in met.items() if (best := self._judge(item, pairs, words))]
 
     def _judge(self, item: int, pairs: set[tuple[int, int]], words: list[bytes]) -> tuple | None:
@@ -150,7 +151,7 @@ class Block:
                 for i, j in matched.items():
                     for k in range(min(WINDOW, len(own) - i)):
                         if slots[i + k]:
-                            stands[own[i + k].strip(b".,;:!?")].add(words[j + k].strip(b".,;:!?"))
+                            stands[_value(own[i + k])].add(_value(words[j + k]))
                 if sum(len(v) == 1 for v in stands.values()) >= MIN_CONSISTENT * len(stands):
                     first, last = min(matched.values()), max(matched.values())
                     changed = sum(v != {k} for k, v in stands.items())
@@ -160,6 +161,11 @@ class Block:
         return best
 
 
+def _value(word: bytes) -> str:
+    """What a placeholder stands for, in any letter case."""
+    return word.decode("utf-8", "replace").strip(".,;:!?").lower()
+
+
 def _one_to_one(pairs: Iterable[tuple[int, int]]) -> dict[int, int]:
     """The text's window for each of the item's, where earlier pairs go first and no window is used twice."""
     matched, used = {}, set()

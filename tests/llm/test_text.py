@@ -83,6 +83,13 @@ def test_questions_with_parallel_phrases_are_found(item, text, changed):
     assert [(x[0], x[4]) for x in found] == [(7, changed)]
 
 
+@pytest.mark.parametrize("change", [str.lower, str.upper, str.title])
+def test_questions_are_found_in_other_letter_case(change):
+    item = "On Monday morning Élodie buys 4 pears and gives Boris 2, so how many are left?"
+    found = decontaminate.Block([(7, item.encode())]).leaks(change(item).encode(), decontaminate.Templates())
+    assert [(x[0], x[3], x[4]) for x in found] == [(7, 1, 0)]
+
+
 def test_benchmark_in_blocks_finds_the_same(spark, data_root):
     docs, items = (spark.read.parquet(f"{data_root}/sf0.01/{t}.parquet") for t in ("documents", "benchmark"))
     whole = {tuple(r) for r in decontaminate.find_leaks(docs, items).collect()}
