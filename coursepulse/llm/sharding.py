@@ -4,7 +4,9 @@ Texts are ordered by their hash and summed into at most ``CELLS`` cells, each
 an indivisible group: equal texts have equal hashes and so share a cell. The
 smallest capacity for which the ordered cells fit into the shards is found by
 binary search; each try fills shard after shard greedily. The cuts of the
-smallest feasible capacity are the shards' borders.
+smallest feasible capacity are the shards' borders. A group that alone needs
+that capacity gets a shard of its own, and the others are cut anew, so that they
+spread over all other shards.
 
 Only the cells' sizes reach the driver, at most ``CELLS`` numbers whatever the
 input's size.
@@ -44,7 +46,7 @@ def minimax_cuts(sizes: np.ndarray, shards: int) -> list[int]:
     ends = np.cumsum(sizes, dtype=np.int64)
     if not len(ends) or ends[-1] == 0:
         return [len(ends)]
-    low, high = max(int(max(sizes)), -(-int(ends[-1]) // shards)), int(ends[-1])
+    low, high = max(int(sizes.max()), -(-int(ends[-1]) // shards)), int(ends[-1])
     while low < high:
         middle = (low + high) // 2
         if cuts_for(ends, middle, shards) is None:
@@ -54,6 +56,21 @@ def minimax_cuts(sizes: np.ndarray, shards: int) -> list[int]:
     return cuts_for(ends, low, shards)
 
 
+def set_apart(sizes: np.ndarray, shards: int) -> tuple[list[int], np.ndarray, list[int]]:
+    """Groups that get a shard each, the others in order, and where to cut those into the shards that are left.
+
+    A group is set apart while it is what makes the largest shard large.
+    """
+    alone, rest = [], np.arange(len(sizes))
+    while True:
+        left = sizes[rest]
+        cuts = minimax_cuts(left, shards - len(alone))
+        if len(rest) < 2 or np.add.reduceat(left, [0, *cuts[:-1]]).max() > left.max():
+            return alone, rest, cuts
+        alone.append(int(rest[left.argmax()]))
+        rest = np.delete(rest, left.argmax())
+
+
 def byte_size(text: Column) -> Column:
     """UTF-8 bytes of the text (null: none) and 16 for its entry."""
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + 16
@@ -64,7 +81,8 @@ def assign_shards(docs: DataFrame, shards: int = 40, id_col: str = "doc_id", tex
 
     ``size`` is the text's UTF-8 bytes plus 16. Shards are numbered from 0;
     equal texts (null ones count as empty) share a shard, so a text with very
-    many copies can outweigh the others. ``slot`` numbers a shard's rows from 0
+    many copies can outweigh the others, which are then spread evenly over the
+    other shards. ``slot`` numbers a shard's rows from 0
     without gaps; repeated rows get slots of their own. Further columns of
     ``docs`` are ignored, and an empty table gives an empty result.
     """
@@ -77,10 +95,12 @@ def assign_shards(docs: DataFrame, shards: int = 40, id_col: str = "doc_id", tex
         F.xxhash64(F.col(id_col), text).alias("mix"),
     ).checkpoint()
     cells = rows.groupBy("cell").agg(F.sum("size").alias("size")).toPandas().sort_values("cell")
-    cuts = minimax_cuts(cells["size"].to_numpy(np.int64), shards)
+    alone, rest, cuts = set_apart(cells["size"].to_numpy(np.int64), shards)
     order = cells["cell"].to_numpy()
-    borders = [int(order[c]) for c in cuts if c < len(order)]
-    shard = sum((F.when(F.col("cell") >= b, 1).otherwise(0) for b in borders), F.lit(0))
+    borders = [int(order[rest[c]]) for c in cuts if c < len(rest)]
+    shard = sum((F.when(F.col("cell") >= b, 1).otherwise(0) for b in borders), F.lit(len(alone)))
+    for n, group in enumerate(alone):
+        shard = F.when(F.col("cell") == int(order[group]), n).otherwise(shard)
     parts = 1 + rows.count() // SLOT_ROWS
     dealt = rows.withColumn("shard", shard.cast("int")).withColumn("part", F.pmod("mix", F.lit(parts)))
     counts = dealt.groupBy("shard", "part").agg(F.count("*").alias("n"))

@@ -64,6 +64,15 @@ def test_cuts_have_the_smallest_possible_maximum():
         assert len(parts) <= k and sum(parts) == sum(sizes) and max(parts) == best(sizes, k)
 
 
+def test_a_text_with_many_copies_leaves_no_shard_empty(spark):
+    rows = [(i, "the same text " * 9 if i % 3 == 0 else f"{i} is another text " * 6) for i in range(3000)]
+    loads = Counter()
+    for r in sharding.assign_shards(spark.createDataFrame(rows, "doc_id long, text string"), 40).collect():
+        loads[r.shard] += r.size
+    others = sorted(loads.values())[:-1]
+    assert len(others) == 39 and sum(others) > 0.8 * 39 * max(others)
+
+
 def test_shards_are_gapless_and_keep_equal_texts_together(docs, odd_rows, no_docs, monkeypatch):
     monkeypatch.setattr(sharding, "SLOT_ROWS", 7)
     got, slots, homes = sharding.assign_shards(docs, 5).collect(), defaultdict(list), defaultdict(set)
