@@ -25,3 +25,16 @@ def utf8(text: str | Column) -> Column:
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
+
+
+def numbered(rows: DataFrame, *order: Column) -> DataFrame:
+    """``rows`` with ``place``, their number from 0 in ``order`` over the whole table.
+
+    The rows are sorted in ranges, one to a task, and numbered there; the rows of the ranges before are added.
+    """
+    placed = rows.sort(*order).withColumn("__at", F.monotonically_increasing_id()).checkpoint()
+    task = F.shiftright("__at", 33)  # the number counts a task's rows in the lower 33 bits
+    sizes = placed.groupBy(task.alias("__task")).agg(F.count("*").alias("__n"))
+    before = sizes.selectExpr("__task", "sum(__n) over (order by __task) - __n as __before")  # one row for each task
+    return placed.withColumn("__task", task).join(F.broadcast(before), "__task").withColumn(
+        "place", F.col("__before") + F.col("__at").bitwiseAND((1 << 33) - 1)).drop("__at", "__task", "__before")

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursepulse.llm.frames import bound_batches, utf8
-from coursepulse.llm.tokens import load_encoding
+from coursepulse.llm.tokens import encode_text, load_encoding
 
 TIERS = (1024, 512, 256)
 POOL_TOKENS = 1 << 20
@@ -115,7 +115,7 @@ def _packed(batches: Iterator[pa.RecordBatch], path: str, end: int, tiers: tuple
         kind = batch.schema.field(0).type
         for doc, raw in zip(batch.column(0).to_pylist(), batch.column(1)):
             text = raw.as_py().decode("utf-8", "replace")
-            ids = np.append(encoding.encode_to_numpy(text, allowed_special="all"), end).astype("<u4")
+            ids = np.array([*encode_text(encoding, text), end], "<u4")
             whole = len(ids) - len(ids) % tiers[0]
             for start in range(0, whole, tiers[0]):
                 place(tiers[0], [Piece(doc, start, ids[start:start + tiers[0]], len(ids))])

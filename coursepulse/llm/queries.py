@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coursepulse.llm.alignment import align_tokens, piece_model_path
 from coursepulse.llm.chat import format_conversations, read_conversations, text_part
 from coursepulse.llm.decontaminate import find_leaks
 from coursepulse.llm.frames import bound_batches, table
@@ -12,8 +13,10 @@ from coursepulse.llm.line_dedup import drop_shared_lines
 from coursepulse.llm.line_quality import judge_documents
 from coursepulse.llm.packing import pack_documents
 from coursepulse.llm.passages import find_shared_passages
+from coursepulse.llm.resampling import resample
 from coursepulse.llm.sharding import assign_shards
 from coursepulse.llm.simhash import near_duplicates
+from coursepulse.llm.token_files import read_token_files, write_token_files
 from coursepulse.llm.tokens import prefix_tokens, vocabulary_path
 from coursepulse.llm.warc import read_warc, write_warc
 from coursepulse.sources.workspace import fresh_folder
@@ -91,6 +94,25 @@ def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
     return find_shared_passages(table(spark, folder, "documents"))
 
 
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the token ids of all documents to compact files, then list what the files hold for each of them."""
+    path = fresh_folder(spark, "token-files")
+    write_token_files(table(spark, folder, "documents"), path, vocabulary_path("word_bpe_49k.json"))
+    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies go together in each document, and a digest of the groups they form."""
+    aligned = align_tokens(table(spark, folder, "documents"), vocabulary_path(), piece_model_path())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return aligned.withColumn("groups_sha256", digest).drop("groups")
+
+
+def benchmark_like_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each document resembles the benchmark, and the quarter of the documents drawn by it."""
+    return resample(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations of plain texts (``conv_id, turn, role, text``) and digest what can be read back."""
     back = read_conversations(format_conversations(turns, text_part("text")))

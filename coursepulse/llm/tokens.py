@@ -16,7 +16,7 @@ import json
 import os
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pandas as pd
@@ -64,6 +64,28 @@ def load_encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
 
+LONG_GAP = regex.compile(r"(?<!\s)\s{4096,}+")
+"""Runs of white space that the pattern above must not see whole: its look-ahead takes a stack as deep as the run."""
+
+
+def encode_text(encoding: tiktoken.Encoding, text: str, special: bool = True) -> list[int]:
+    """Ids of the whole text, whatever its length and its runs of white space.
+
+    With ``special``, the vocabulary's special strings are one token each, else they are plain text.
+    """
+    encode = partial(encoding.encode, allowed_special="all") if special else encoding.encode_ordinary
+    if len(text) < 4096:
+        return encode(text)
+    ids, done = [], 0
+    for gap in LONG_GAP.finditer(text):
+        start, end = gap.span()
+        end -= end < len(text)  # the last one goes with the word that follows
+        ids += encode(text[done:start])
+        ids += encoding._encode_single_piece(text[start:end])
+        done = end
+    return ids + encode(text[done:])
+
+
 class PrefixCounter:
     """Token counts at every prefix of a text, for one vocabulary."""
 
@@ -73,7 +95,7 @@ class PrefixCounter:
         self.tokens = set(self.encoding.token_byte_values())
         self.words = regex.compile(PATTERN)
         self.special = regex.compile("|".join(map(regex.escape, sorted(self.encoding.special_tokens_set))) or r"(?!)")
-        self.gaps = regex.compile(r"\s{2,}(?=\S)")
+        self.gaps = regex.compile(r"(?<!\s)\s{2,}+(?=\S)")
         self.known: dict[str, bytes] = {}
         self.encode, self.spelled = self.encoding._encode_single_piece, self.encoding.decode_single_token_bytes
         self.fits = lru_cache(maxsize=WORDS_KEPT)(self._fits)
