@@ -43,7 +43,8 @@ BLOCK = 1 << 17
 """Counts of a vector that are summed together."""
 BRANCHES = 16
 """Vectors that the first level of the sum adds up side by side."""
-GAP = re.compile(r"(?<=\S) ")
+GAP = re.compile(r"(?<=\S) (?!\Z)")
+"""A space after a character other than white space; one at a text's end stays with its word."""
 BATCH_BYTES = 4 << 20
 """Text that is aligned at once; its tokens and links take many times its size."""
 
@@ -148,14 +149,16 @@ def _groups(a: list, b: list, to_a: np.ndarray, to_b: np.ndarray, n_a: np.ndarra
 
 
 def look_up(known: Slice, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Count of each pair, and whether no other pair with the same second id has a higher one; zeros outside the slice."""
+    """Count of each pair, and whether no other pair with the same second id has a higher one.
+
+    Zeros for pairs outside the slice, and for those that only texts without tokens hold: they were never counted.
+    """
     counts, best = np.zeros(len(keys), np.int64), np.zeros(len(keys), np.int64)
     inside = np.flatnonzero(in_slice(keys, known.number, known.of))
-    if len(inside):
+    if len(inside) and len(known.keys):
         at = perfect_hash(known.levels, keys[inside].view(np.uint64))
-        if not (known.keys[at] == keys[inside]).all():
-            raise ValueError("a pair of token ids was not counted in the first pass")
-        counts[inside], best[inside] = known.counts[at], known.best[at]
+        right = known.keys[at] == keys[inside]
+        counts[inside[right]], best[inside[right]] = known.counts[at[right]], known.best[at[right]]
     return counts, best
 
 

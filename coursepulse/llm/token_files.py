@@ -13,7 +13,8 @@ is kept beside them.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -26,10 +27,10 @@ from tokenizers import Tokenizer
 from coursepulse.llm.frames import bound_batches, utf8
 from coursepulse.sources.workspace import fresh_folder
 
-WORDS_KEPT = 500_000
-"""Distinct words whose ids a worker remembers."""
-LONGEST_KEPT = 200
-"""Bytes of the longest word that is remembered."""
+KEPT_BYTES = 96 << 20
+"""Memory for the words that a worker remembers."""
+PUNCTUATION = b".,;:!?)*#$%&"
+"""What may follow a word without changing its ids; an apostrophe or a bracket may begin something longer."""
 BLOCK_IDS = 1 << 18
 """Ids in a block, unless one document has more."""
 
@@ -54,23 +55,56 @@ def unpack_numbers(controls: bytes, data: bytes, n: int) -> np.ndarray:
     return out.view("<u4").reshape(-1)
 
 
-class WordIds(dict):
-    """Ids of each word, encoded when it is first met.
+class WordIds:
+    """Ids of texts, put together from those of their words, each of which is encoded when it is first met.
 
-    For vocabularies that drop white space, the ids of a text are those of its words one after the other.
+    For vocabularies that drop white space and ignore letter case, the ids of a text are those of its words one after the
+    other, and a Latin word has those of the word in lower case and of the punctuation after it.
     """
 
     def __init__(self, path: str):
-        super().__init__()
         self.encode = Tokenizer.from_file(path).encode
-
-    def __missing__(self, word: bytes) -> bytes:
-        ids = np.array(self.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids, "<u4").tobytes()
-        if len(word) <= LONGEST_KEPT:
-            if len(self) >= WORDS_KEPT:
-                self.clear()
-            self[word] = ids
-        return ids
+        one, *parts = (self.encode(t, add_special_tokens=False).ids for t in (" The\tEnd, ", "the", "end", ","))
+        if one != sum(parts, []):
+            raise ValueError(f"not a vocabulary that drops white space and ignores letter case: {path}")
+        self.known: dict[bytes, bytes] = {}
+        self.held = 0
+
+    def of(self, texts: Iterable[bytes]) -> list[bytes]:
+        """Little-endian unsigned 32-bit ids of each text."""
+        if self.held > KEPT_BYTES:
+            self.known.clear()
+            self.held = 0
+        split = [text.split() for text in texts]
+        self._learn([w for w in dict.fromkeys(chain.from_iterable(split)) if w not in self.known])
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+
+    def _learn(self, words: list[bytes]) -> None:
+        letters, ends = {}, {}
+        for word in words:
+            core = word.rstrip(PUNCTUATION)
+            text = core.decode("utf-8", "replace").lower()
+            if text.isalpha() and max(text) < "\u0250":
+                letters[word], ends[word] = text, word[len(core):]
+        self._encode_letters([w for w in dict.fromkeys(letters.values()) if w.encode() not in self.known])
+        for word in dict.fromkeys([*ends.values(), *(w for w in words if w not in letters)]):
+            if word not in self.known:
+                self._keep(word, np.array(self.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids, "<u4").tobytes())
+        for word, text in letters.items():
+            self._keep(word, self.known[text.encode()] + self.known[ends[word]])
+
+    def _encode_letters(self, words: list[str]) -> None:
+        """Encode many words of letters in one go; the library says to which of them each id belongs."""
+        for start in range(0, len(words), 1000):
+            some = words[start : start + 1000]
+            found = self.encode(" ".join(some), add_special_tokens=False)
+            ids, cuts = np.array(found.ids, "<u4"), np.searchsorted(found.word_ids, range(len(some) + 1)).tolist()
+            for word, a, b in zip(some, cuts, cuts[1:]):
+                self._keep(word.encode(), ids[a:b].tobytes())
+
+    def _keep(self, word: bytes, ids: bytes) -> None:
+        self.known[word] = ids
+        self.held += len(word) + len(ids) + 100  # what two small objects and their entry take besides
 
 
 def encode_texts(docs: DataFrame, vocabulary: str, end_id: int, id_col: str, text_col: str) -> DataFrame:
@@ -80,7 +114,7 @@ def encode_texts(docs: DataFrame, vocabulary: str, end_id: int, id_col: str, tex
     def ids_of(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         known, end = WordIds(vocabulary), np.array([end_id], "<u4").tobytes()
         for part in texts:
-            yield part.map(lambda text: b"".join(map(known.__getitem__, text.split())) + end)
+            yield pd.Series([ids + end for ids in known.of(part)], dtype=object)
 
     return docs.select(F.col(id_col).alias("id"), ids_of(utf8(text_col)).alias("ids"))
 
@@ -130,7 +164,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int =
                       text_col: str = "text", block_ids: int = BLOCK_IDS) -> None:
     """Encode all texts and write their ids to the new folder ``path``, in the order of ``id_col``.
 
-    ``vocabulary`` names a ``tokenizers`` file that drops white space, readable on every executor; ``end_id`` follows
+    ``vocabulary`` names a ``tokenizers`` file that drops white space and ignores letter case, readable on every executor; ``end_id`` follows
     each document. Its special strings count as one token where they stand in a text. A null or empty text is its end
     id alone. Rows without an id come first; rows that share an id are all stored, in no fixed order. Texts are taken
     whole, and further columns are ignored. An empty table gives files without blocks.
