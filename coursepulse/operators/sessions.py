@@ -9,7 +9,7 @@ the sessions of an address, so that second step is small whatever the skew.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SESSION_GAP_SECONDS = 1800
@@ -22,6 +22,24 @@ def _chunked(rows: DataFrame, chunk_seconds: int) -> DataFrame:
     return rows.withColumns({"_t": t, "_chunk": F.floor(t / F.lit(chunk_seconds * _MICROS))})
 
 
+def pieces_of(rows: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
+    """``rows`` with ``_t`` (microseconds), ``_chunk`` and ``_piece``: the runs of an address's requests within a chunk
+    that no silence of more than ``gap_seconds`` interrupts."""
+    in_chunk = Window.partitionBy("ip", "_chunk").orderBy("_t")
+    prev = F.lag("_t").over(in_chunk)
+    flagged = _chunked(rows, chunk_seconds).withColumn(
+        "_new", (prev.isNull() | (F.col("_t") - prev > gap_seconds * _MICROS)).cast("int"))
+    return flagged.withColumn("_piece", F.sum("_new").over(in_chunk.rowsBetween(Window.unboundedPreceding, 0)))
+
+
+def link_pieces(pieces: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """``pieces`` (``ip, _start, _end``) with ``_session``, the number of the address's visit that each belongs to."""
+    by_start = Window.partitionBy("ip").orderBy("_start")
+    prev_end = F.lag("_end").over(by_start)
+    linked = pieces.withColumn("_new", (prev_end.isNull() | (F.col("_start") - prev_end > gap_seconds * _MICROS)).cast("int"))
+    return linked.withColumn("_session", F.sum("_new").over(by_start.rowsBetween(Window.unboundedPreceding, 0)))
+
+
 def sessions(rows: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
              chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
     """Sessions of each ``ip``: a new one starts where the silence since the previous request
@@ -31,23 +49,14 @@ def sessions(rows: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
     session_start, session_end, requests, courses`` (distinct course type and
     id pairs).
     """
-    gap = gap_seconds * _MICROS
-    timed = _chunked(rows, chunk_seconds)
-    in_chunk = Window.partitionBy("ip", "_chunk").orderBy("_t")
-    prev = F.lag("_t").over(in_chunk)
-    flagged = timed.withColumn("_new", (prev.isNull() | (F.col("_t") - prev > gap)).cast("int"))
-    pieced = flagged.withColumn("_piece", F.sum("_new").over(in_chunk.rowsBetween(Window.unboundedPreceding, 0)))
-
+    pieced = pieces_of(rows, gap_seconds, chunk_seconds)
     piece_courses = pieced.groupBy("ip", "_chunk", "_piece", "courseType", "courseId").agg(
         F.min("_t").alias("_start"), F.max("_t").alias("_end"), F.count(F.lit(1)).alias("_n")
     ).checkpoint()  # the log is read once
     pieces = piece_courses.groupBy("ip", "_chunk", "_piece").agg(
         F.min("_start").alias("_start"), F.max("_end").alias("_end"), F.sum("_n").alias("_n")
     )
-    by_start = Window.partitionBy("ip").orderBy("_start")
-    prev_end = F.lag("_end").over(by_start)
-    linked = pieces.withColumn("_new", (prev_end.isNull() | (F.col("_start") - prev_end > gap)).cast("int"))
-    linked = linked.withColumn("_session", F.sum("_new").over(by_start.rowsBetween(Window.unboundedPreceding, 0)))
+    linked = link_pieces(pieces, gap_seconds)
 
     totals = linked.groupBy("ip", "_session").agg(
         F.min("_start").alias("_start"), F.max("_end").alias("_end"), F.sum("_n").alias("requests")
@@ -66,6 +75,36 @@ def sessions(rows: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
     )
 
 
+def ordered_steps(rows: DataFrame, steps: list[str]) -> DataFrame:
+    """``ip, session_start, reached`` for each visit: how many of the course types ``steps`` it requested in this order,
+    each at a later instant than the one before.
+
+    ``rows`` needs ``ip, event_time, courseType``. A piece of a visit holds few different instants, so it is told in one
+    row how far it leads from each step; the pieces of a visit are then followed in order of time.
+    """
+    pieces = pieces_of(rows.select("ip", "event_time", "courseType")).groupBy("ip", "_chunk", "_piece").agg(
+        F.min("_t").alias("_start"), F.max("_t").alias("_end"),
+        *[F.collect_set(F.when(F.col("courseType") == s, F.col("_t"))).alias(f"_at{i}") for i, s in enumerate(steps)],
+    )
+
+    def first_after(i: int, since: Column) -> Column:
+        return F.array_min(F.filter(f"_at{i}", lambda t: t > since))
+
+    def leads_to(step: int) -> Column:
+        """Steps reached at a piece's end by a visit that had reached ``step`` before it."""
+        reached, since = F.lit(step), F.lit(-(2**63)).cast("bigint")
+        for i in range(step, len(steps)):
+            since = first_after(i, since)
+            reached = F.when(since.isNotNull(), F.lit(i + 1)).otherwise(reached)
+        return reached
+
+    follow = F.struct("_start", F.array(*[leads_to(s) for s in range(len(steps) + 1)]).alias("to"))
+    visits = link_pieces(pieces.select("ip", "_start", "_end", follow.alias("_follow"))).groupBy("ip", "_session").agg(
+        F.min("_start").alias("_start"), F.array_sort(F.collect_list("_follow")).alias("_follow"))
+    reached = F.aggregate("_follow", F.lit(0), lambda at, piece: F.get(piece["to"], at))
+    return visits.select("ip", F.timestamp_micros("_start").alias("session_start"), reached.alias("reached"))
+
+
 def transitions(rows: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
                 chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
     """Moves from one course to a different one between consecutive requests of an ``ip`` at
