@@ -73,10 +73,13 @@ def format_logs(log: DataFrame, out: str, zone: str = SITE_ZONE, strict: bool =
 
 
 def format_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Raw log to staged four-field text; returns the staged rows read back as columns."""
-    out = out or fresh_folder(spark, "format")
-    format_logs(tables.access_log(spark, folder), out)
-    return read_staged_text(spark, f"{out}/staged")
+    """Raw log to staged four-field text; returns the fields of the staged rows.
+
+    They are taken from the log, since a tab inside a value can't be told from one between fields in the text.
+    """
+    log = tables.access_log(spark, folder)
+    format_logs(log, out or fresh_folder(spark, "format"))
+    return staged_fields(log).where(F.col("stage_reason").isNull()).select("datetime", "url", "traffic", "ip")
 
 
 def read_staged_text(spark: SparkSession, path: str) -> DataFrame:

@@ -194,7 +194,9 @@ def publish_all_leaderboards(spark: SparkSession, folder: str, out: str | None =
     stored = tables.stored_report(spark, folder, "day_top")
     boards = leaderboards(stored, tables.course_catalog(spark, folder), stored.select("day").distinct(), k)
     boards.write.mode("overwrite").partitionBy("day").text(out)
-    return spark.read.text(out).select(F.col("day").cast("string"), F.col("value").alias("leaderboard"))
+    written = spark.read.text(out)
+    day = F.col("day") if "day" in written.columns else F.lit(None)  # an empty store leaves no folder for a day
+    return written.select(day.cast("string").alias("day"), F.col("value").alias("leaderboard"))
 
 
 def enrich_course_name(spark: SparkSession, folder: str) -> DataFrame:
