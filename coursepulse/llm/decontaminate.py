@@ -81,11 +81,11 @@ class Templates:
         return words, np.array(out, np.uint64), np.array(plain, np.uint64)
 
 
-def window_hashes(template: np.ndarray) -> np.ndarray:
-    """One hash for each run of WINDOW template words; a shorter text is one run."""
+def window_hashes(template: np.ndarray, width: int = WINDOW) -> np.ndarray:
+    """One hash for each run of ``width`` template words; a shorter text is one run."""
     if not len(template):
         return template
-    width = min(WINDOW, len(template))
+    width = min(width, len(template))
     n = len(template) - width + 1
     out = np.full(n, width, np.uint64)
     for i in range(width):
@@ -99,7 +99,7 @@ class Block:
 
     def __init__(self, items: list[tuple[int, bytes]]):
         templates, self.items, self.at = Templates(), [], defaultdict(list)
-        self.filter = np.zeros(1 << FILTER_BITS, bool)
+        self.filter, self.widths = np.zeros(1 << FILTER_BITS, bool), {WINDOW}
         for item, text in items:
             words, template, plain = templates.of(text)
             hashes, named = window_hashes(template), window_hashes(plain)
@@ -107,6 +107,7 @@ class Block:
                 continue
             slots = np.isin(template, SLOTS)
             width = min(WINDOW, len(words))
+            self.widths.add(width)
             telling = [i for i in range(len(hashes)) if not slots[i : i + width].all()]  # else any names would match
             entries = [(int(form[i]), i) for form in (hashes, named) for i in telling]
             if telling[:1] == [0]:  # in a document, the item may follow words of the same sentence
@@ -120,12 +121,13 @@ class Block:
     def leaks(self, text: bytes, templates: Templates) -> list[tuple[int, int, int, float, int]]:
         """``item_id, start_word, n_words, coverage, changed`` for each item found in the text."""
         words, template, plain = templates.of(text)
-        hashes, named = window_hashes(template), window_hashes(plain)
         met = defaultdict(set)
-        for form, new in ((hashes, True), (named, named != hashes)):
-            for j in np.flatnonzero(self.filter[form >> np.uint64(64 - FILTER_BITS)] & new).tolist():
-                for item, i in self.at.get(int(form[j]), ()):
-                    met[item].add((j, i))
+        for width in self.widths:
+            hashes, named = window_hashes(template, width), window_hashes(plain, width)
+            for form, new in ((hashes, True), (named, named != hashes)):
+                for j in np.flatnonzero(self.filter[form >> np.uint64(64 - FILTER_BITS)] & new).tolist():
+                    for item, i in self.at.get(int(form[j]), ()):
+                        met[item].add((j, i))
         return [best for item, pairs in met.items() if (best := self._judge(item, pairs, words))]
 
     def _judge(self, item: int, pairs: set[tuple[int, int]], words: list[bytes]) -> tuple | None:
@@ -152,10 +154,12 @@ class Block:
                     for k in range(min(WINDOW, len(own) - i)):
                         if slots[i + k]:
                             stands[_value(own[i + k])].add(_value(words[j + k]))
+                changed = sum(v != {k} for k, v in stands.items())
+                if len(own) < WINDOW and changed:
+                    continue  # so few words say nothing once one of them is another
                 if sum(len(v) == 1 for v in stands.values()) >= MIN_CONSISTENT * len(stands):
                     first, last = min(matched.values()), max(matched.values())
-                    changed = sum(v != {k} for k, v in stands.items())
-                    best = name, first, min(last + WINDOW, len(words)) - first, coverage, changed
+                    best = name, first, min(last + min(WINDOW, len(own)), len(words)) - first, coverage, changed
             if best and best[3] == 1:
                 break
         return best
@@ -209,7 +213,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
 
     Columns: ``id_col``, ``item_id``, ``start_word``, ``n_words``, ``coverage``
     (share of the item's windows, 0.8 or more) and ``changed`` (values that
-    differ from the item's). Null and empty texts hold nothing and are found
+    differ from the item's). Items of fewer than five words are found unchanged
+    only. Null and empty texts hold nothing and are found
     nowhere; items with a null id are skipped; repeated rows are reported each.
     An empty benchmark gives an empty result. Other columns are ignored.
     """

@@ -4,7 +4,7 @@ Texts are ordered by their hash and summed into at most ``CELLS`` cells, each
 an indivisible group: equal texts have equal hashes and so share a cell. The
 smallest capacity for which the ordered cells fit into the shards is found by
 binary search; each try fills shard after shard greedily. The cuts of the
-smallest feasible capacity are the shards' borders. A group that alone needs
+smallest feasible capacity, moved to even out the smaller shards, are their borders. A group that alone needs
 that capacity gets a shard of its own, and the others are cut anew, so that they
 spread over all other shards.
 
@@ -41,6 +41,31 @@ def cuts_for(ends: np.ndarray, capacity: int, shards: int) -> list[int] | None:
     return cuts
 
 
+def even_cuts(ends: np.ndarray, capacity: int, shards: int) -> list[int]:
+    """Cuts for parts of ``capacity`` at most, each as near as can be to an even share of what is left.
+
+    The groups from ``needed[k]`` on fit into the last ``k`` shards; no cut may come earlier.
+    """
+    n, sizes = len(ends), np.diff(ends, prepend=0)
+    back, needed = np.cumsum(sizes[::-1]), [n]
+    for _ in range(shards - 1):
+        kept = back[n - needed[-1] - 1] if needed[-1] < n else 0
+        needed.append(n - int(np.searchsorted(back, kept + capacity, side="right")))
+    cuts, at, full = [], 0, 0
+    for left in range(shards, 0, -1):
+        if at == n:
+            break
+        most = int(np.searchsorted(ends, full + capacity, side="right"))
+        even = full + (int(ends[-1]) - full) / left
+        cut = int(np.searchsorted(ends, even))
+        if cut < n and (cut == at or ends[cut] - even < even - ends[cut - 1]):
+            cut += 1
+        cut = min(max(cut, needed[left - 1], at + 1), most, max(n - left + 1, needed[left - 1], at + 1))
+        cuts.append(cut)
+        at, full = cut, int(ends[cut - 1])
+    return cuts
+
+
 def minimax_cuts(sizes: np.ndarray, shards: int) -> list[int]:
     """End of each part when ordered groups are cut into at most ``shards`` runs whose largest is as small as can be."""
     ends = np.cumsum(sizes, dtype=np.int64)
@@ -53,7 +78,7 @@ def minimax_cuts(sizes: np.ndarray, shards: int) -> list[int]:
             low = middle + 1
         else:
             high = middle
-    return cuts_for(ends, low, shards)
+    return even_cuts(ends, low, shards)
 
 
 def set_apart(sizes: np.ndarray, shards: int) -> tuple[list[int], np.ndarray, list[int]]:

@@ -101,6 +101,11 @@ def write_warc(pages: DataFrame, path: str, id_col: str = "page_id", url_col: st
         "lineSep", END + END).option("compression", "gzip").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
 
 
+def header_fields(lines: list[str]) -> dict[str, str]:
+    """Header lines by name in lower case; names are written in any letter case, with or without space after the colon."""
+    return {name.strip().lower(): value.strip() for name, colon, value in (line.partition(":") for line in lines) if colon}
+
+
 def parse_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
     """Header fields and block of each record of an uncompressed archive."""
     at = 0
@@ -109,8 +114,8 @@ def parse_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
         lines = archive[at:end].decode("utf-8", "replace").split(END)
         if not lines[0].startswith("WARC/"):
             raise ValueError(f"no WARC record at byte {at}")
-        fields = dict(line.split(": ", 1) for line in lines[1:])
-        at = end + 4 + int(fields["Content-Length"])
+        fields = header_fields(lines[1:])
+        at = end + 4 + int(fields["content-length"])
         yield fields, archive[end + 4 : at]
         at += 4
 
@@ -130,16 +135,19 @@ def decode_chunks(body: bytes) -> bytes:
 
 
 def read_answer(parts: list[bytes], numbers: list[int], total: int | None) -> tuple[bytes | None, int | None]:
-    """Payload of a record's segments, and its length; None for both if a segment is missing or too short."""
+    """Payload of a record's segments, and its length; None for both if a segment is missing or the body is cut short."""
     block = b"".join(parts)
     if numbers != list(range(1, len(numbers) + 1)) or total is not None and total != len(block) or len(parts) > 1 and total is None:
         return None, None
     head, _, body = block.partition(b"\r\n\r\n")
-    fields = dict(line.lower().split(b": ", 1) for line in head.split(b"\r\n")[1:])
-    if fields.get(b"transfer-encoding") == b"chunked":
-        body = decode_chunks(body)
+    fields = header_fields(head.decode("utf-8", "replace").split(END)[1:])
+    if fields.get("transfer-encoding", "").lower() == "chunked":
+        try:
+            body = decode_chunks(body)
+        except ValueError:
+            return None, None
         return body, len(body)
-    return body, int(fields.get(b"content-length", len(body)))
+    return body, int(fields.get("content-length", len(body)))
 
 
 SEGMENTS = ("name string, number int, total long, type string, page string, refers string, digest string, url string,"
@@ -151,10 +159,10 @@ def _segments(files: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for packed in contents["content"]:
             rows = []
             for f, block in parse_records(gzip.decompress(packed)):
-                rows.append((f.get("WARC-Segment-Origin-ID", f["WARC-Record-ID"]), int(f.get("WARC-Segment-Number", 0)),
-                             int(f["WARC-Segment-Total-Length"]) if "WARC-Segment-Total-Length" in f else None,
-                             f["WARC-Type"], f.get("WARC-Page"), f.get("WARC-Refers-To"), f.get("WARC-Payload-Digest"),
-                             f.get("WARC-Target-URI"), block))
+                rows.append((f.get("warc-segment-origin-id", f["warc-record-id"]), int(f.get("warc-segment-number", 0)),
+                             int(f["warc-segment-total-length"]) if "warc-segment-total-length" in f else None,
+                             f["warc-type"].lower(), f.get("warc-page"), f.get("warc-refers-to"), f.get("warc-payload-digest"),
+                             f.get("warc-target-uri"), block))
             yield pd.DataFrame(rows, columns=[c.split()[0] for c in SEGMENTS.split(", ")]).astype({"total": "Int64"})
 
 
@@ -168,7 +176,8 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
     ``page`` and ``refers_to`` are page ids as text. Length and digest are those
     of the whole payload; a revisit has no payload of its own and takes them
-    from its headers. They are null for a record that misses a segment.
+    from its headers. They are null for a record that misses a segment or
+    whose chunks are cut short.
     """
     bound_batches(spark)
     found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("content").mapInPandas(

@@ -83,6 +83,16 @@ def test_questions_with_parallel_phrases_are_found(item, text, changed):
     assert [(x[0], x[4]) for x in found] == [(7, changed)]
 
 
+@pytest.mark.parametrize("item", ["Who wrote Hamlet?", "Why is grass green?", "Define entropy.", "Photosynthesis?"])
+def test_short_questions_are_found_inside_longer_texts(item):
+    block, templates = decontaminate.Block([(7, item.encode()), (8, QUESTION.encode())]), decontaminate.Templates()
+    leaks = lambda text: [(x[:3], x[4]) for x in block.leaks(text.encode(), templates)]
+    n = len(item.split())
+    assert leaks(item) == [((7, 0, n), 0)]
+    assert leaks(f"First of all, here it is: {item} Then we go on.") == [((7, 6, n), 0)]
+    assert leaks("Who wrote Faust? Define energy. Why is snow green? All of these are other questions.") == []
+
+
 @pytest.mark.parametrize("change", [str.lower, str.upper, str.title])
 def test_questions_are_found_in_other_letter_case(change):
     item = "On Monday morning Élodie buys 4 pears and gives Boris 2, so how many are left?"

@@ -1,5 +1,7 @@
 import base64
+import gzip
 import hashlib
+import os
 import random
 import zlib
 from collections import Counter, defaultdict
@@ -112,3 +114,37 @@ def test_a_record_without_one_of_its_segments_has_no_payload():
     assert warc.read_answer([head, b"ab"], [1, 2], len(head) + 9) == (None, None)
     with pytest.raises(ValueError):
         warc.decode_chunks(b"5\r\nab\r\n0\r\n\r\n")
+
+
+def test_archives_of_other_crawlers_can_be_read(spark, scratch):
+    # made up: header names in other letter case, no space after the colon, and a body that was cut short
+    def record(name, answer):
+        return f"WARC/1.0\r\nwarc-type:Response\r\nWarc-Record-ID:<{name}>\r\ncontent-length:{len(answer)}\r\n\r\n{answer}\r\n\r\n".encode()
+
+    plain = "HTTP/1.1 200 OK\r\nContent-Length:5\r\n\r\nhello"
+    chunks = "HTTP/1.1 200 OK\r\nTRANSFER-ENCODING:Chunked\r\n\r\n5\r\nhello\r\n"
+    packed = b"".join(gzip.compress(record(i, a)) for i, a in enumerate([plain, chunks + "0\r\n\r\n", chunks + "9\r\nwor", ""]))
+    os.makedirs(scratch)
+    with open(f"{scratch}/one.warc.gz", "wb") as f:
+        f.write(packed)
+    got = warc.read_warc(spark, scratch).collect()
+    assert sorted((r.payload or b"", r.payload_bytes) for r in got if r.payload_bytes is not None) == [(b"", 0), (b"hello", 5), (b"hello", 5)]
+    assert len(got) == 4
+
+
+def test_long_white_space_is_counted_and_packed(spark, library):
+    gap = 2_000_000
+    texts = [" " * gap + "end", "start" + " " * gap + "end", "start" + " \n" * (gap // 2), "x" + "\n" * 5000 + "y"]
+    size = [len(library.encode(t, add_special_tokens=False).ids) for t in texts]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    counted = frame.select("doc_id", tokens.prefix_tokens("text", tokens.vocabulary_path()).alias("t")).select("doc_id", "t.n_tokens")
+    assert dict(map(tuple, counted.collect())) == dict(enumerate(size))
+    packed = packing.pack_documents(frame, tokens.vocabulary_path()).select("doc_id", "doc_tokens").distinct()
+    assert dict(map(tuple, packed.collect())) == {i: n + 1 for i, n in enumerate(size)}
+
+
+def test_a_few_more_texts_than_shards_use_every_shard():
+    for n in (40, 41, 55, 79, 80, 81, 400):
+        cuts = sharding.minimax_cuts(np.full(n, 100), 40)
+        parts = np.diff([0, *cuts])
+        assert len(parts) == 40 and parts.sum() == n and parts.max() == -(-n // 40) and parts.min() >= n // 40
