@@ -155,7 +155,7 @@ class Block:
                         if slots[i + k]:
                             stands[_value(own[i + k])].add(_value(words[j + k]))
                 changed = sum(v != {k} for k, v in stands.items())
-                if len(own) < WINDOW and changed:
+                if len(own) < WINDOW and not any(_same_words(own, words[j : j + len(own)]) for j in matched.values()):
                     continue  # so few words say nothing once one of them is another
                 if sum(len(v) == 1 for v in stands.values()) >= MIN_CONSISTENT * len(stands):
                     first, last = min(matched.values()), max(matched.values())
@@ -170,6 +170,12 @@ def _value(word: bytes) -> str:
     return word.decode("utf-8", "replace").strip(".,;:!?").lower()
 
 
+def _same_words(some: list[bytes], others: list[bytes]) -> bool:
+    """Whether the words are the same but for letter case and punctuation around them."""
+    plain = lambda words: [w.decode("utf-8", "replace").strip(PUNCTUATION).lower() for w in words]
+    return plain(some) == plain(others)
+
+
 def _one_to_one(pairs: Iterable[tuple[int, int]]) -> dict[int, int]:
     """The text's window for each of the item's, where earlier pairs go first and no window is used twice."""
     matched, used = {}, set()
