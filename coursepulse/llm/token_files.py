@@ -27,8 +27,10 @@ from tokenizers import Tokenizer
 from coursepulse.llm.frames import bound_batches, utf8
 from coursepulse.sources.workspace import fresh_folder
 
-KEPT_BYTES = 96 << 20
+KEPT_BYTES = 128 << 20
 """Memory for the words that a worker remembers."""
+BATCH_BYTES = 4 << 20
+"""Text that is split into words at once."""
 PUNCTUATION = b".,;:!?)*#$%&"
 """What may follow a word without changing its ids; an apostrophe or a bracket may begin something longer."""
 BLOCK_IDS = 1 << 18
@@ -62,7 +64,8 @@ class WordIds:
     other, and a Latin word has those of the word in lower case and of the punctuation after it.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, kind: str = "<u4"):
+        self.kind = kind
         self.encode = Tokenizer.from_file(path).encode
         one, *parts = (self.encode(t, add_special_tokens=False).ids for t in (" The\tEnd, ", "the", "end", ","))
         if one != sum(parts, []):
@@ -71,7 +74,7 @@ class WordIds:
         self.held = 0
 
     def of(self, texts: Iterable[bytes]) -> list[bytes]:
-        """Little-endian unsigned 32-bit ids of each text."""
+        """Ids of each text, as little-endian unsigned numbers of the given kind."""
         if self.held > KEPT_BYTES:
             self.known.clear()
             self.held = 0
@@ -89,7 +92,7 @@ class WordIds:
         self._encode_letters([w for w in dict.fromkeys(letters.values()) if w.encode() not in self.known])
         for word in dict.fromkeys([*ends.values(), *(w for w in words if w not in letters)]):
             if word not in self.known:
-                self._keep(word, np.array(self.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids, "<u4").tobytes())
+                self._keep(word, np.array(self.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids, self.kind).tobytes())
         for word, text in letters.items():
             self._keep(word, self.known[text.encode()] + self.known[ends[word]])
 
@@ -98,45 +101,51 @@ class WordIds:
         for start in range(0, len(words), 1000):
             some = words[start : start + 1000]
             found = self.encode(" ".join(some), add_special_tokens=False)
-            ids, cuts = np.array(found.ids, "<u4"), np.searchsorted(found.word_ids, range(len(some) + 1)).tolist()
+            ids, cuts = np.array(found.ids, self.kind), np.searchsorted(found.word_ids, range(len(some) + 1)).tolist()
             for word, a, b in zip(some, cuts, cuts[1:]):
                 self._keep(word.encode(), ids[a:b].tobytes())
 
     def _keep(self, word: bytes, ids: bytes) -> None:
         self.known[word] = ids
-        self.held += len(word) + len(ids) + 100  # what two small objects and their entry take besides
+        self.held += len(word) + len(ids) + 200  # what two small objects and their entry take besides
 
 
-def encode_texts(docs: DataFrame, vocabulary: str, end_id: int, id_col: str, text_col: str) -> DataFrame:
-    """``id, ids`` for each row: the ids of its text and the end id, as little-endian unsigned 32-bit numbers."""
+@lru_cache(maxsize=1)
+def _word_ids(path: str, kind: str) -> WordIds:
+    """One for each worker, which keeps its words from task to task."""
+    return WordIds(path, kind)
+
+
+def encode_texts(docs: DataFrame, vocabulary: str, end_id: int, id_col: str, text_col: str, kind: str = "<u4") -> DataFrame:
+    """``id, ids`` for each row: the ids of its text and the end id, as numbers of the given ``kind``."""
 
     @F.pandas_udf("binary")
     def ids_of(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        known, end = WordIds(vocabulary), np.array([end_id], "<u4").tobytes()
+        known, end = _word_ids(vocabulary, kind), np.array([end_id], kind).tobytes()
         for part in texts:
             yield pd.Series([ids + end for ids in known.of(part)], dtype=object)
 
     return docs.select(F.col(id_col).alias("id"), ids_of(utf8(text_col)).alias("ids"))
 
 
-def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _counts(batches: Iterator[pa.RecordBatch], kind: str) -> Iterator[pa.RecordBatch]:
     total = np.zeros(0, np.int64)
     for batch in batches:
         for ids in batch.column(0):
-            found = np.bincount(np.frombuffer(ids.as_py(), "<u4"), minlength=len(total))
+            found = np.bincount(np.frombuffer(ids.as_py(), kind), minlength=len(total))
             found[: len(total)] += total
             total = found
     seen = np.flatnonzero(total)
     yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int64()), pa.array(total[seen], pa.int64())], ["token", "n"])
 
 
-def ranked_ids(encoded: DataFrame) -> np.ndarray:
+def ranked_ids(encoded: DataFrame, kind: str) -> np.ndarray:
     """All ids that occur, the most frequent first: at most one number for each entry of the vocabulary."""
-    counts = encoded.select("ids").mapInArrow(_counts, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
+    counts = encoded.select("ids").mapInArrow(lambda batches: _counts(batches, kind), "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
     return counts.toPandas().sort_values(["n", "token"], ascending=[False, True])["token"].to_numpy(np.int64)
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], block_ids: int) -> Iterator[pa.RecordBatch]:
+def _blocks(batches: Iterator[pa.RecordBatch], rank: np.ndarray, stored: str, block_ids: int) -> Iterator[pa.RecordBatch]:
     file, before, docs, held, kind = TaskContext.get().partitionId(), 0, [], 0, None
 
     def block() -> pa.RecordBatch:
@@ -150,12 +159,13 @@ def _blocks(batches: Iterator[pa.RecordBatch], block_ids: int) -> Iterator[pa.Re
 
     for batch in batches:
         kind = batch.schema.field("id").type
-        for row in zip(*(batch.column(c).to_pylist() for c in ("id", "size", "controls", "data"))):
-            if docs and held + row[1] > block_ids:
+        for doc, raw in zip(batch.column("id").to_pylist(), batch.column("ids").to_pylist()):
+            ids = np.frombuffer(raw, stored)
+            if docs and held + len(ids) > block_ids:
                 yield block()
                 before, docs, held = before + held, [], 0
-            docs.append(row)
-            held += row[1]
+            docs.append((doc, len(ids), *pack_numbers(rank[ids])))
+            held += len(ids)
     if docs:
         yield block()
 
@@ -164,8 +174,8 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int =
                       text_col: str = "text", block_ids: int = BLOCK_IDS) -> None:
     """Encode all texts and write their ids to the new folder ``path``, in the order of ``id_col``.
 
-    ``vocabulary`` names a ``tokenizers`` file that drops white space and ignores letter case, readable on every executor; ``end_id`` follows
-    each document. Its special strings count as one token where they stand in a text. A null or empty text is its end
+    ``vocabulary`` names a ``tokenizers`` file that drops white space and ignores letter case, readable here and on every
+    executor; ``end_id`` follows each document. Its special strings count as one token where they stand in a text. A null or empty text is its end
     id alone. Rows without an id come first; rows that share an id are all stored, in no fixed order. Texts are taken
     whole, and further columns are ignored. An empty table gives files without blocks.
 
@@ -173,25 +183,17 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int =
     ``files`` with the number of ids before each file.
     """
     spark = docs.sparkSession
-    bound_batches(spark)
-    stage = fresh_folder(spark, "token-ids")
-    encode_texts(docs, vocabulary, end_id, id_col, text_col).write.parquet(stage)
+    bound_batches(spark, BATCH_BYTES)
+    small = Tokenizer.from_file(vocabulary).get_vocab_size() <= 1 << 16 and end_id < 1 << 16
+    stage, stored = fresh_folder(spark, "token-ids"), "<u2" if small else "<u4"
+    encode_texts(docs, vocabulary, end_id, id_col, text_col, stored).write.parquet(stage)
     encoded = spark.read.parquet(stage)
-    order = ranked_ids(encoded)
+    order = ranked_ids(encoded, stored)
     rank = np.zeros(int(order.max()) + 1 if len(order) else 0, np.uint32)
     rank[order] = np.arange(len(order))
-
-    @F.pandas_udf("size long, controls binary, data binary")
-    def packed(parts: pd.Series) -> pd.DataFrame:
-        rows = []
-        for raw in parts:
-            ids = np.frombuffer(raw, "<u4")
-            rows.append((len(ids), *pack_numbers(rank[ids])))
-        return pd.DataFrame(rows, columns=["size", "controls", "data"])
-
     kind = encoded.schema["id"].dataType.simpleString()
-    encoded.select("id", packed("ids").alias("packed")).select("id", "packed.*").sort("id").mapInArrow(
-        lambda batches: _blocks(batches, block_ids),
+    encoded.sort("id").mapInArrow(
+        lambda batches: _blocks(batches, rank, stored, block_ids),
         f"file long, before long, docs array<{kind}>, sizes array<long>, n_controls array<long>, n_data array<long>,"
         " controls binary, data binary",
     ).write.parquet(f"{path}/blocks")
