@@ -87,24 +87,29 @@ class WordIds:
         letters, ends = {}, {}
         for word in words:
             core = word.rstrip(PUNCTUATION)
-            text = core.decode("utf-8", "replace").lower()
-            if text.isalpha() and max(text) < "\u0250":
-                letters[word], ends[word] = text, word[len(core):]
-        self._encode_letters([w for w in dict.fromkeys(letters.values()) if w.encode() not in self.known])
+            if core.isalpha():  # A-Z and a-z only
+                letters[word], ends[word] = core.lower(), word[len(core):]
+            elif core:
+                text = core.decode("utf-8", "replace").lower()
+                if text.isalpha() and max(text) < "\u0250":
+                    letters[word], ends[word] = text.encode(), word[len(core):]
+        self._encode_letters([w for w in dict.fromkeys(letters.values()) if w not in self.known])
         for word in dict.fromkeys([*ends.values(), *(w for w in words if w not in letters)]):
             if word not in self.known:
                 self._keep(word, np.array(self.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids, self.kind).tobytes())
         for word, text in letters.items():
-            self._keep(word, self.known[text.encode()] + self.known[ends[word]])
+            if word != text:
+                self._keep(word, self.known[text] + self.known[ends[word]])
 
-    def _encode_letters(self, words: list[str]) -> None:
+    def _encode_letters(self, words: list[bytes]) -> None:
         """Encode many words of letters in one go; the library says to which of them each id belongs."""
         for start in range(0, len(words), 1000):
             some = words[start : start + 1000]
-            found = self.encode(" ".join(some), add_special_tokens=False)
-            ids, cuts = np.array(found.ids, self.kind), np.searchsorted(found.word_ids, range(len(some) + 1)).tolist()
+            found = self.encode(b" ".join(some).decode(), add_special_tokens=False)
+            ids, cuts = np.array(found.ids, self.kind).tobytes(), np.searchsorted(found.word_ids, range(len(some) + 1))
+            cuts = (cuts * np.dtype(self.kind).itemsize).tolist()
             for word, a, b in zip(some, cuts, cuts[1:]):
-                self._keep(word.encode(), ids[a:b].tobytes())
+                self._keep(word, ids[a:b])
 
     def _keep(self, word: bytes, ids: bytes) -> None:
         self.known[word] = ids
