@@ -7,6 +7,11 @@ bit distance of their fingerprints. Two vectors within distance ``2r`` have a
 grid point within ``r`` of both. Each distinct fingerprint is therefore
 entered at the grid points around its own vector, fingerprints that meet at a
 point are compared bit by bit, and no close pair is missed.
+
+Counts alone let many unrelated fingerprints meet once there are billions. The
+segments are therefore split into one part more than bits may differ. One part
+of a close pair is the same in both, so there is a grid for each part, in which
+that part's segments stand for themselves instead of being counted.
 """
 
 from __future__ import annotations
@@ -66,19 +71,31 @@ def segment_counts(bits: str) -> Column:
     return F.expr(" + ".join(f"(shiftrightunsigned({bits}, {i}) & {ones}L)" for i in range(4)) + f" + {ones}L")
 
 
+def grid_steps(max_bits: int) -> list[tuple[int, int, int]]:
+    """``part, same, step`` for each grid point around a fingerprint; ``same`` masks the bits that the part keeps."""
+    if max_bits > 4:
+        raise ValueError("a segment's four bits have room for counts that are two apart, so at most 4 bits may differ")
+    cuts, found = [16 * i // (max_bits + 1) for i in range(max_bits + 2)], []
+    for part, (first, end) in enumerate(zip(cuts, cuts[1:])):
+        same = (16**end - 16**first + 2**63) % 2**64 - 2**63  # as a signed number
+        near, steps = [s << (4 * i) for i in range(16) if not first <= i < end for s in (0, 1, -1)], {0}
+        for _ in range((max_bits + 1) // 2):
+            steps = {a + b for a in steps for b in near}
+        found += [(part, same, step) for step in sorted(steps)]
+    return found
+
+
+def meetings(prints: DataFrame, max_bits: int) -> DataFrame:
+    """``a < b``: fingerprints of column ``bits`` that share a grid point, once for each point."""
+    steps = ", ".join(f"struct({part} as part, {same}L as same, {step}L as step)" for part, same, step in grid_steps(max_bits))
+    at = prints.select("bits", segment_counts("bits").alias("counts"), F.expr(f"inline(array({steps}))")).selectExpr(
+        "bits", "((counts & ~same) + step) ^ (bits & same) as point", "part")
+    return at.toDF("a", "point", "part").join(at.toDF("b", "point", "part"), ["point", "part"]).where("a < b").select("a", "b")
+
+
 def close_pairs(prints: DataFrame, max_bits: int) -> DataFrame:
-    """``a < b``: all pairs of the distinct longs in column ``bits`` that differ in 1 to ``max_bits`` bits."""
-    steps = [s << (4 * i) for i in range(16) for s in (1, -1)]
-    at = prints.select("bits", segment_counts("bits").alias("point"))
-    for _ in range((max_bits + 1) // 2):
-        around = F.array(F.col("point"), *[F.col("point") + F.lit(s) for s in steps])
-        at = at.select("bits", F.explode(around).alias("point"))
-    if max_bits > 2:
-        at = at.distinct()
-    a, b = at.toDF("a", "point"), at.toDF("b", "point")
-    return a.join(b, "point").where(
-        (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
-    ).select("a", "b").distinct()
+    """``a < b``: all pairs of the distinct longs in column ``bits`` that differ in 1 to ``max_bits`` (at most 4) bits."""
+    return meetings(prints, max_bits).where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits).distinct()
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 3,
