@@ -19,6 +19,7 @@ from __future__ import annotations
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from uuid import uuid4
 
 import numpy as np
 import pandas as pd
@@ -31,8 +32,9 @@ from coursepulse.llm.frames import bound_batches, utf8
 WINDOW = 5
 MIN_COVERAGE = 0.8
 MIN_CONSISTENT = 0.9
-BLOCK_ITEMS = 10_000
+BLOCK_ITEMS = 50_000
 BLOCK_BYTES = 8 << 20
+"""Most benchmarks fit into one block, for which the documents are read once."""
 WORDS_KEPT = 300_000
 
 UNITS = frozenset(
@@ -43,7 +45,6 @@ UNITS = frozenset(
 PUNCTUATION = ".,;:!?\"'()[]"
 NUMBER, NAME, UNIT = (xxh64_intdigest(x) for x in ("<number>", "<name>", "<unit>"))
 SLOTS = np.array([NUMBER, NAME, UNIT], np.uint64)
-FILTER_BITS = 22
 
 
 class Templates:
@@ -98,8 +99,7 @@ class Block:
     """A hash table of the template windows of some benchmark items."""
 
     def __init__(self, items: list[tuple[int, bytes]]):
-        templates, self.items, self.at = Templates(), [], defaultdict(list)
-        self.filter, self.widths = np.zeros(1 << FILTER_BITS, bool), {WINDOW}
+        templates, self.items, self.at, self.widths = Templates(), [], defaultdict(list), {WINDOW}
         for item, text in items:
             words, template, plain = templates.of(text)
             hashes, named = window_hashes(template), window_hashes(plain)
@@ -115,8 +115,10 @@ class Block:
                 entries.append((int(window_hashes(inner)[0]), 0))
             for hashed, i in set(entries):
                 self.at[hashed].append((len(self.items), i))
-                self.filter[hashed >> (64 - FILTER_BITS)] = True
             self.items.append((item, words, slots, len(telling)))
+        self.shift = np.uint64(64 - max(16, (8 * len(self.at)).bit_length()))  # at most one place in eight is taken
+        self.filter = np.zeros(1 << (64 - int(self.shift)), bool)
+        self.filter[np.fromiter(self.at, np.uint64, len(self.at)) >> self.shift] = True
 
     def leaks(self, text: bytes, templates: Templates) -> list[tuple[int, int, int, float, int]]:
         """``item_id, start_word, n_words, coverage, changed`` for each item found in the text."""
@@ -125,7 +127,7 @@ class Block:
         for width in self.widths:
             hashes, named = window_hashes(template, width), window_hashes(plain, width)
             for form, new in ((hashes, True), (named, named != hashes)):
-                for j in np.flatnonzero(self.filter[form >> np.uint64(64 - FILTER_BITS)] & new).tolist():
+                for j in np.flatnonzero(self.filter[form >> self.shift] & new).tolist():
                     for item, i in self.at.get(int(form[j]), ()):
                         met[item].add((j, i))
         return [best for item, pairs in met.items() if (best := self._judge(item, pairs, words))]
@@ -200,12 +202,25 @@ def blocks(benchmark: DataFrame, id_col: str, text_col: str, size: int) -> Itera
         yield block
 
 
+_built: dict[str, Block] = {}
+"""The block that this worker looked up last, kept from task to task."""
+
+
+def _block(name: str, items: list[tuple[int, bytes]]) -> Block:
+    if name not in _built:
+        _built.clear()
+        _built[name] = Block(items)
+    return _built[name]
+
+
 def leaks_of(text: str | Column, block: list[tuple[int, bytes]]) -> Column:
     """Array of the items of ``block`` that the text holds, with place, coverage and number of changed values."""
 
+    block_name = uuid4().hex
+
     @F.pandas_udf("array<struct<item_id: long, start_word: int, n_words: int, coverage: double, changed: int>>")
     def of(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        found, templates = Block(block), Templates()
+        found, templates = _block(block_name, block), Templates()
         names = ("item_id", "start_word", "n_words", "coverage", "changed")
         for part in parts:
             yield pd.Series([[dict(zip(names, x)) for x in found.leaks(t, templates)] for t in part], dtype=object)

@@ -100,6 +100,11 @@ def test_questions_are_found_in_other_letter_case(change):
     assert [(x[0], x[3], x[4]) for x in found] == [(7, 1, 0)]
 
 
+def test_a_large_benchmark_is_one_block(spark):
+    items = spark.range(30_000).selectExpr("id as item_id", "concat('What does ', sha(string(id)), ' mean to you and me?') as text")
+    assert len(list(decontaminate.blocks(items, "item_id", "text", decontaminate.BLOCK_ITEMS))) == 1
+
+
 def test_benchmark_in_blocks_finds_the_same(spark, data_root):
     docs, items = (spark.read.parquet(f"{data_root}/sf0.01/{t}.parquet") for t in ("documents", "benchmark"))
     whole = {tuple(r) for r in decontaminate.find_leaks(docs, items).collect()}
