@@ -1,22 +1,17 @@
 """Visits of each address while the log streams in, corrected when late lines change them.
 
-Each task first reduces its lines to a few rows an address, so one that sends a large share of all lines brings
-little to its state. The state of an address holds its visits; new requests extend them, join two, or open another. Every
-visit that changed is written with its batch, and one that was joined to another is withdrawn, so the latest
-version of each is what all lines so far give. Offsets, state and output belong to one checkpoint: a batch that is
-repeated after a failure starts from the same state and replaces its own output.
+Each micro-batch first brings requests down to one row for each address, course and half hour. These are linked with the
+visits that earlier batches wrote: they extend them, join two, or open another. Every visit that changed is written with its
+batch, a row for each of its courses, and one that was joined to another is withdrawn. Visits only grow, so the largest
+values of each are its latest. A batch that is repeated after a failure reads what the batches before it wrote and
+replaces its own output.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from typing import Any
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from coursepulse import SITE_ZONE
 from coursepulse.operators.parse import parse_access_lines, valid
@@ -25,48 +20,23 @@ from coursepulse.streaming.jobs import _start
 from coursepulse.streaming.sinks import batch_folder
 from coursepulse.streaming.sources import FILES_PER_TRIGGER, access_log_stream
 
-REDUCED = "ip string, first long, last long, requests long, courses array<string>"
-VISIT = "ip string, first long, last long, requests long, courses long"
-STATE = "visits array<struct<first: long, last: long, requests: long, courses: array<string>>>"
-
-Visit = tuple[int, int, int, set]
-
-
-def join_visits(parts: list[Visit], gap: int) -> list[Visit]:
-    """Visits that ``parts`` (first and last second, requests, courses) make when those at most ``gap`` apart are joined."""
-    out: list[Visit] = []
-    for first, last, requests, courses in sorted(parts, key=lambda p: p[:2]):
-        if out and first - out[-1][1] <= gap:
-            before = out[-1]
-            out[-1] = before[0], max(before[1], last), before[2] + requests, before[3] | courses
-        else:
-            out.append((first, last, requests, set(courses)))
-    return out
+VERSIONS = "ip STRING, first BIGINT, last BIGINT, course STRING, requests BIGINT, withdrawn BOOLEAN, batch BIGINT, date DATE"
 
 
-def _reduce(gap: int):
-    def of(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in parts:
-            rows = []
-            for ip, own in part.groupby("ip"):
-                visits = join_visits([(t, t, 1, {c}) for t, c in zip(own["at"].tolist(), own["course"])], gap)
-                rows += [(ip, a, b, n, sorted(c)) for a, b, n, c in visits]
-            yield pd.DataFrame(rows, columns=["ip", "first", "last", "requests", "courses"])
+def latest_visits(versions: DataFrame) -> DataFrame:
+    """``ip, first, last, course, requests``: each course of the visits that ``versions`` give, without those withdrawn."""
+    latest = versions.where("not withdrawn").groupBy("ip", "first", "course").agg(
+        F.max("last").alias("last"), F.max("requests").alias("requests"))
+    return latest.join(versions.where("withdrawn").select("ip", "first"), ["ip", "first"], "left_anti")
 
-    return of
 
-
-def _update(gap: int):
-    def of(key: tuple[Any, ...], parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        known = [(v[0], v[1], v[2], set(v[3])) for v in state.get[0]] if state.exists else []
-        new = [(r.first, r.last, r.requests, set(r.courses)) for part in parts for r in part.itertuples(index=False)]
-        visits, before = join_visits(known + new, gap), {v[0]: v[:3] for v in known}
-        state.update(([(a, b, n, sorted(c)) for a, b, n, c in visits],))
-        changed = [(key[0], a, b, n, len(c)) for a, b, n, c in visits if before.get(a) != (a, b, n)]
-        gone = [(key[0], a, a, 0, 0) for a in before.keys() - {v[0] for v in visits}]
-        yield pd.DataFrame(changed + gone, columns=["ip", "first", "last", "requests", "courses"])
-
-    return of
+def link(parts: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """``parts`` (``ip, first, last``, which may overlap) with ``visit``, the first second of the visit that each belongs to."""
+    by_first = Window.partitionBy("ip").orderBy("first")
+    before = F.max("last").over(by_first.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(before.isNull() | (F.col("first") - before > gap_seconds), F.col("first"))
+    return parts.withColumn("_opens", opens).withColumn(
+        "visit", F.max("_opens").over(by_first.rowsBetween(Window.unboundedPreceding, 0))).drop("_opens")
 
 
 def start_visits(spark: SparkSession, source: str, out: str, available_now: bool = False,
@@ -75,23 +45,48 @@ def start_visits(spark: SparkSession, source: str, out: str, available_now: bool
     """Write the visits that each micro-batch opens, extends or joins to ``out/visits``.
 
     A visit ends where an address is silent for more than ``gap_seconds``. A late line counts in the visit to which its
-    time belongs, however late it comes, so an address's visits stay in its state.
+    time belongs, however late it comes. Visits are stored by the day they end, and a batch reads those that end on
+    the day of its earliest request or later.
     """
-    rows = valid(parse_access_lines(access_log_stream(spark, source, files_per_trigger), zone))
-    timed = rows.select("ip", F.unix_seconds("event_time").alias("at"), F.concat_ws("/", F.col("courseId").cast("string"), "courseType").alias("course"))
-    changed = timed.mapInPandas(_reduce(gap_seconds), REDUCED).groupBy("ip").applyInPandasWithState(
-        _update(gap_seconds), VISIT, STATE, "update", GroupStateTimeout.NoTimeout)
+    path = f"{out}/visits"
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(batch_folder(f"{out}/visits", batch_id))
+    def day_of(second) -> F.Column:
+        return F.date_from_unix_date(F.floor(second / 86400).cast("int"))
 
-    return _start(changed.writeStream.outputMode("update").foreachBatch(write_batch), f"{out}/_checkpoints/visits", available_now)
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        rows = valid(parse_access_lines(batch, zone)).select(
+            "ip", F.unix_seconds("event_time").alias("at"), F.concat_ws("/", F.col("courseId").cast("string"), "courseType").alias("course"))
+        # requests in the same span of gap_seconds are never further apart than that
+        new = rows.groupBy("ip", F.floor(F.col("at") / (gap_seconds + 1)).alias("span"), "course").agg(
+            F.min("at").alias("first"), F.max("at").alias("last"), F.count(F.lit(1)).alias("requests")
+        ).select("ip", "first", "last", "course", "requests", F.lit(True).alias("new"))
+        since = None
+        if batch_id:
+            new = new.checkpoint()
+            since = new.agg(F.min("first")).first()[0]
+        parts = new
+        if since is not None:
+            versions = batch.sparkSession.read.schema(VERSIONS).parquet(path).where(
+                (F.col("batch") < batch_id) & (F.col("date") >= day_of(F.lit(since - gap_seconds))))
+            known = latest_visits(versions.join(new.select("ip"), "ip", "left_semi"))
+            parts = new.unionByName(known.withColumn("new", F.lit(False))).checkpoint()
+        linked, whole = link(parts, gap_seconds), Window.partitionBy("ip", "first")
+        visits = linked.groupBy("ip", F.col("visit").alias("first"), "course").agg(
+            F.max("last").alias("last"), F.sum("requests").alias("requests"), F.max("new").alias("new"),
+        ).withColumns({"last": F.max("last").over(whole), "new": F.max("new").over(whole)}).where("new").drop("new")
+        changed = visits.withColumn("withdrawn", F.lit(False))
+        if since is not None:
+            joined = linked.where("not new and first != visit").select("ip", "first", "last").distinct()
+            changed = changed.unionByName(joined.withColumn("withdrawn", F.lit(True)), allowMissingColumns=True)
+        changed.withColumn("date", day_of(F.col("last"))).write.mode("overwrite").partitionBy("date").parquet(batch_folder(path, batch_id))
+
+    lines = access_log_stream(spark, source, files_per_trigger)
+    return _start(lines.writeStream.foreachBatch(write_batch), f"{out}/_checkpoints/visits", available_now)
 
 
 def read_visits(spark: SparkSession, out: str) -> DataFrame:
     """``ip, session_start, session_end, requests, courses`` of all visits so far, those still open included."""
-    versions = spark.read.schema(f"{VISIT}, batch long").parquet(f"{out}/visits")
-    latest = versions.groupBy("ip", "first").agg(F.max(F.struct("batch", "last", "requests", "courses")).alias("v"))
-    return latest.where("v.requests > 0").select(
-        "ip", F.timestamp_seconds("first").alias("session_start"), F.timestamp_seconds("v.last").alias("session_end"),
-        "v.requests", "v.courses")
+    visits = latest_visits(spark.read.schema(VERSIONS).parquet(f"{out}/visits")).groupBy("ip", "first").agg(
+        F.max("last").alias("last"), F.sum("requests").alias("requests"), F.count(F.lit(1)).alias("courses"))
+    return visits.select("ip", F.timestamp_seconds("first").alias("session_start"), F.timestamp_seconds("last").alias("session_end"),
+                         "requests", "courses")

@@ -25,6 +25,13 @@ def test_visits_are_corrected_by_late_lines(spark, small):
     assert sorted(map(tuple, visits.read_visits(spark, out).collect())) == sorted(map(tuple, want.collect()))
 
 
+def test_a_request_between_two_visits_joins_them(spark):
+    parts = [("a", 0, 100), ("a", 50, 60), ("a", 1900, 1900), ("a", 3701, 3800), ("b", 1900, 1950), ("b", 1900, 1900)]
+    got = visits.link(spark.createDataFrame(parts, "ip string, first long, last long")).collect()
+    assert sorted((r.ip, r.first, r.visit) for r in got) == [
+        ("a", 0, 0), ("a", 50, 0), ("a", 1900, 0), ("a", 3701, 3701), ("b", 1900, 1900), ("b", 1900, 1900)]
+
+
 def test_matches_are_found_whichever_log_comes_first(spark, small):
     site, members = tables.access_log(spark, small), tables.member_log(spark, small)
     paths, out = [fresh_folder(spark, "landing") for _ in range(2)], fresh_folder(spark, "matches")
