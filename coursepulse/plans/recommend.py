@@ -13,6 +13,8 @@ from coursepulse.plans.visitors import all_clean_rows, user_number
 PICKS = 5
 NEIGHBOURS = 50
 """Articles that each article speaks for, the most similar ones."""
+READ_PER_TASK = 20_000
+"""Articles read, each once for each user, whose candidates one task adds up."""
 POPULARITY_WEIGHT = 1e-3
 """Weight of an article's share of readers; it orders what similarity leaves equal or says nothing about."""
 
@@ -47,17 +49,22 @@ def recommend(read: DataFrame, k: int = PICKS) -> DataFrame:
     """
     read = read.distinct().checkpoint()
     readers = read.groupBy("courseId").agg(F.count(F.lit(1)).alias("readers")).checkpoint()
-    likely = read.join(similar_articles(read, readers), "courseId").select("user_id", F.inline("similar")).select(
-        "user_id", F.col("other").alias("courseId"), "similarity")
+    none = F.lit(None).cast("double").alias("similarity")  # marks what the user has read
+    spoken = read.join(similar_articles(read, readers), "courseId", "left").select("user_id", F.concat(
+        F.array(F.struct(F.col("courseId").alias("other"), none)), F.coalesce("similar", F.array())).alias("candidates"))
     # numbering all articles takes one task: one short row for each article, however long the logs are
     ranked = readers.withColumn("place", F.row_number().over(Window.orderBy(F.desc("readers"), "courseId")))
     users = read.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
     popular = users.select("user_id", F.explode(F.sequence(F.lit(1), F.col("n").cast("int") + k)).alias("place")).join(
         broadcast_if_small(ranked.select("place", "courseId")), "place"
-    ).select("user_id", "courseId", F.lit(0.0).alias("similarity"))
-    candidates = likely.unionByName(popular).groupBy("user_id", "courseId").agg(F.sum("similarity").alias("similarity"))
+    ).select("user_id", F.array(F.struct(F.col("courseId").alias("other"), F.lit(0.0).alias("similarity"))).alias("candidates"))
+    # each row read becomes many candidates, so the rows of a task are held to a number, not to their size
+    tasks = 1 + read.count() // READ_PER_TASK
+    candidates = spoken.unionByName(popular).repartition(tasks, "user_id").select("user_id", F.inline("candidates")).groupBy(
+        "user_id", F.col("other").alias("courseId")
+    ).agg(F.sum("similarity").alias("similarity"), F.max(F.isnull("similarity")).alias("known")).where("not known")
     share = F.col("readers") / F.lit(max(1, users.count()))
-    scored = candidates.join(read, ["user_id", "courseId"], "left_anti").join(broadcast_if_small(readers), "courseId").select(
+    scored = candidates.join(broadcast_if_small(readers), "courseId").select(
         "user_id", "courseId", F.round(F.col("similarity") + POPULARITY_WEIGHT * share, 12).alias("score"))
     best = Window.partitionBy("user_id").orderBy(F.desc("score"), "courseId")
     return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(

@@ -138,3 +138,11 @@ def test_recommendations_beat_the_most_read_articles(spark):
 
 def test_no_readers_no_recommendations(spark):
     assert recommend.recommend(spark.createDataFrame([], "user_id long, courseId long")).count() == 0
+
+
+def test_recommendations_are_the_same_from_many_small_tasks(spark, monkeypatch):
+    rng = random.Random(2)
+    read = spark.createDataFrame([(u, c) for u in range(60) for c in rng.sample(range(40), 1 + u % 9)], "user_id long, courseId long")
+    want = sorted(map(tuple, recommend.recommend(read).collect()))
+    monkeypatch.setattr(recommend, "READ_PER_TASK", 10)
+    assert sorted(map(tuple, recommend.recommend(read).collect())) == want and len(want) == 300
