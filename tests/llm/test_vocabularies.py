@@ -62,6 +62,15 @@ def test_token_files_hold_the_librarys_ids_in_order(spark, frame, texts, scratch
     assert token_files.read_token_files(spark, scratch + "-none").count() == 0
 
 
+def test_a_word_is_remembered_once_however_it_is_spelled():
+    path = tokens.vocabulary_path("word_bpe_49k.json")
+    texts = ["The thermal, THE Thermal. the\tTHERMAL", "Größe, größe", ""]
+    ids, library = token_files.WordIds(path), Tokenizer.from_file(path)
+    assert [np.frombuffer(x, "<u4").tolist() for x in ids.of([t.encode() for t in texts])] == [
+        library.encode(t, add_special_tokens=False).ids for t in texts]
+    assert sorted(w for w in ids.known if w.decode().isascii()) == [b"", b",", b".", b"the", b"thermal"]
+
+
 def aligned(text, a, b, spelled):
     """Ids of both sides, links and groups of a text by walking over both token lists, or None."""
     if not text:
