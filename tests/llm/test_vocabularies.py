@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -115,6 +116,14 @@ def test_alignment_equals_a_walk_over_whole_texts(frame, texts, no_docs, slice_p
     assert alignment.align_tokens(no_docs, *paths).count() == 0
 
 
+def test_texts_are_cut_at_single_spaces_between_words():
+    texts = ["one two", "", " a  b ", "line\n next\u3000 x", "tail\n", "a\x1c b", "end "]
+    stretches, lengths = alignment.split_stretches(pd.Series([t.encode() for t in texts]))
+    cut = np.split(np.array(stretches.to_pylist(), object), np.cumsum(lengths)[:-1])
+    assert [c.tolist() for c in cut] == [
+        ["one", "two"], [], [" a", " b "], ["line\n next\u3000 x"], ["tail\n"], ["a\x1c b"], ["end "]]
+
+
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
 
