@@ -36,6 +36,18 @@ def near_requests(members: DataFrame, site: DataFrame, within: int = WITHIN_SECO
         "member_file", "member_line_no", "file", "line_no", gap.alias("gap_s"))
 
 
+def read_requests(lines: DataFrame, zone: str = SITE_ZONE) -> DataFrame:
+    """``side, file, line_no, ip, at, date`` of each valid request that can match or is a member's, copies once.
+
+    Lines are parsed where they are read, so that copies are found among short rows and no line is shuffled.
+    """
+    return valid(parse_access_lines(lines, zone)).select(
+        F.when(ip_number_from_octets(ip_octets(F.col("ip"))).isNotNull(), F.col("ip")).alias("ip"),
+        F.unix_seconds("event_time").alias("at"), "file", "line_no", "side",
+    ).where((F.col("side") == "member") | F.col("ip").isNotNull()).dropDuplicates(["side", "file", "line_no"]).withColumn(
+        "date", F.date_from_unix_date(F.floor(F.col("at") / 86400).cast("int")))
+
+
 def start_member_matches(spark: SparkSession, site_log: str, member_log: str, out: str, available_now: bool = False,
                          files_per_trigger: int = FILES_PER_TRIGGER, zone: str = SITE_ZONE) -> StreamingQuery:
     """Write each micro-batch's rows to ``out/rows`` and the matches that they make to ``out/matches``.
@@ -48,11 +60,7 @@ def start_member_matches(spark: SparkSession, site_log: str, member_log: str, ou
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        seconds = F.unix_seconds("event_time")
-        rows = valid(parse_access_lines(batch.dropDuplicates(["side", "file", "line_no"]), zone)).select(
-            F.when(ip_number_from_octets(ip_octets(F.col("ip"))).isNotNull(), F.col("ip")).alias("ip"),
-            seconds.alias("at"), "file", "line_no", "side", F.date_from_unix_date(F.floor(seconds / 86400).cast("int")).alias("date"),
-        ).where(members | F.col("ip").isNotNull()).checkpoint()
+        rows = read_requests(batch, zone).checkpoint()
         earlier = rows.limit(0)
         if batch_id:
             days = [r.date for r in rows.select("date").distinct().collect()]  # one entry for each day of the batch

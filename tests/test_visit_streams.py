@@ -49,3 +49,16 @@ def test_matches_are_found_whichever_log_comes_first(spark, small):
         want += [(m.file, m.line_no, s.file, s.line_no, s.at - m.at) for s in near] or [(m.file, m.line_no, None, None, None)]
     got = [tuple(r) for r in matches.read_member_matches(spark, out).collect()]
     assert sorted(got, key=str) == sorted(want, key=str)
+
+
+def test_copies_are_found_among_short_rows(spark, small):
+    log = tables.member_log(spark, small).withColumn("side", F.lit("member"))
+    found = matches.read_requests(log.unionByName(log))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" in plan and "first(line#" not in plan and "first(received_at#" not in plan
+    want = valid(parse_access_lines(log, matches.SITE_ZONE)).select("file", "line_no").distinct()
+    assert ordered_rows(found.select("file", "line_no")) == ordered_rows(want)
+
+
+def ordered_rows(rows):
+    return sorted(map(tuple, rows.collect()))
