normalize_log_time: take each time's fields apart once

Symptom: converting the distinct log times took nearly all of the query's CPU time, up to half a millisecond for each time.
Evidence: in 0.05 GB of log, the stage after the distinct used 447 of 453 task seconds; its plan held the whole field parser again for every field that the date arithmetic uses.
Fix: the fields are a column of their own, which the date arithmetic reads; the times it gives are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2238 -> 196 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 177 -> 7 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 2886 -> 430 s, shuffle 0.36 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 2.63 -> 2.63 GB, longest task 243 -> 10 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 2466 -> 220 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 199 -> 8 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -149,15 +149,17 @@ def epoch_from_fields(fields: Column) -> Column:
     return epoch_from_parts(*[F.get(fields, i) for i in range(len(TIME_FIELDS))])
 
 
-def log_instant(raw_time: Column) -> Column:
-    """The absolute instant a bracketed, offset-bearing log time denotes, or null.
+def log_instant(fields: Column) -> Column:
+    """The absolute instant that the fields of :func:`log_time_fields` denote, or null.
 
     Null unless the text between the brackets has exactly the shape
     ``dd/MM/yyyy:HH:mm:ss +ZZZZ`` and is a real instant: ``31/02``, month names,
     one-digit fields and ``+08:00`` offsets are all null. The result does not
     depend on the session time zone.
+
+    ``fields`` is used dozens of times, so it should be a column of its own, not an expression.
     """
-    return F.timestamp_seconds(epoch_from_fields(log_time_fields(raw_time)))
+    return F.timestamp_seconds(epoch_from_fields(fields))
 
 
 def local_seconds(instant: Column, zone: str = SITE_ZONE) -> Column:

@@ -164,7 +164,8 @@ def normalize_log_time(spark: SparkSession, folder: str, zone: str = SITE_ZONE)
     """Each distinct bracketed time with its site date-time, null when it is not a real instant."""
     toks = tables.access_log(spark, folder).select(L.tokens(F.col("line")).alias("t"))
     raw = toks.where(F.size("t") >= L.MIN_TOKENS).select(L.raw_log_time(F.col("t")).alias("raw_time")).distinct()
-    return raw.select("raw_time", L.site_datetime(L.log_instant(F.col("raw_time")), zone).alias("datetime"))
+    fields = raw.withColumn("_fields", L.log_time_fields(F.col("raw_time")))
+    return fields.select("raw_time", L.site_datetime(L.log_instant(F.col("_fields")), zone).alias("datetime"))
 
 
 def extract_course(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import Row
 
 from coursepulse.operators.parse import parse_access_lines, parse_staged_lines
+from coursepulse.plans.ingest import normalize_log_time
+from coursepulse.schemas import ACCESS_LOG
 
 # Log lines below are made up for the test, many of them deliberately malformed.
 TEMPLATE = '10.0.0.1 - - [{time}] "GET /api HTTP/1.1" 200 {size} "{url}" "-" uid=1'
@@ -103,3 +105,12 @@ def test_staged_lines(spark):
     assert got[5].reason == "bad_traffic"
     assert got[6].reason == "bad_course_id"
     assert got[7].reason == "too_few_fields"
+
+
+def test_each_log_time_comes_once_with_its_site_time(spark, scratch):
+    times = ["[10/03/2024:02:30:00 +0000]", "[31/02/2024:09:00:00 +0800]", "[[01/03/2024:09:00:00 +0800]", "- -", "] ["]
+    lines = [f'1.1.1.1 - - {t} "GET / HTTP/1.1" 200 5 "http://h/article/7"' for t in times + times[:1]]
+    rows = [("f", i, None, line) for i, line in enumerate([*lines, "", "too short", None])]
+    spark.createDataFrame(rows, ACCESS_LOG).write.parquet(f"{scratch}/access_log.parquet")
+    found = normalize_log_time(spark, scratch).collect()
+    assert sorted(map(tuple, found)) == sorted([(times[0], "2024-03-10 10:30:00"), *[(t, None) for t in times[1:]]])

@@ -56,5 +56,10 @@ def test_the_log_is_read_once(spark, small, query):
     assert plan.count("Relation [") == (query in (analytics.course_visits_trend, analytics.new_vs_returning_ips))  # others start from a checkpoint
 
 
+def test_log_times_are_checked_and_cut_once(spark, small):
+    plan = ingest.normalize_log_time(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") == 1
+
+
 def test_data_root_has_three_scales(data_root):
     assert {"sf0.001", "sf0.01", "sf0.1"} <= set(os.listdir(data_root))
