log_to_leaderboard_job: settle the tokens of a line before its time is worked out

Symptom: writing the staged text and its rejects took most of the CPU time of the whole chain.
Evidence: in 0.05 GB of log, the two stages that parse raw lines used 23 s of tasks each; the plan joined the text of the time again for each of its fields, all in one generated method.
Fix: that text is a column of its own, and the tokens are settled first, as the direct parse of the log does; format_job gains too.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1269 -> 643 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 3.06 -> 3.07 GB, longest task 47 -> 16 s, peak JVM execution memory of a task 239 -> 239 MB; at 6 GB of input CPU 6306 -> 2237 s, shuffle 0.50 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 18.28 -> 18.29 GB, longest task 78 -> 28 s, peak JVM execution memory of a task 340 -> 340 MB; with hot keys, at 1 GB of input CPU 1258 -> 533 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 3.06 -> 3.07 GB, longest task 44 -> 14 s, peak JVM execution memory of a task 239 -> 239 MB.

@@ -172,17 +172,22 @@ def staged_fields(log: DataFrame, zone: str = SITE_ZONE) -> DataFrame:
     removed), ``traffic`` and ``ip`` as text, and ``stage_reason``:
     too_few_fields or bad_timestamp for lines this pass rejects, else null.
     URL and size problems are left for the second pass.
+
+    As in :func:`parse_access_lines`, the tokens are settled before the time is worked out.
     """
-    toks = log.withColumn("_tokens", L.tokens(F.col("line")))
     t = F.col("_tokens")
-    fields = toks.withColumns(
-        {
-            "_n_tokens": F.size(t),
-            "_time_fields": L.log_time_fields(L.raw_log_time(t)),
-            "url": L.url_text(t),
-            "traffic": L.token(t, 9),
-            "ip": L.token(t, 0),
-        }
+    tokens = log.withColumn("_tokens", L.tokens(F.col("line"))).withColumn("_raw_time", L.raw_log_time(t))
+    fields = settle(
+        tokens.withColumns(
+            {
+                "_n_tokens": F.size(t),
+                "_time_fields": L.log_time_fields(F.col("_raw_time")),
+                "url": L.url_text(t),
+                "traffic": L.token(t, 9),
+                "ip": L.token(t, 0),
+            }
+        ).drop("_tokens", "_raw_time"),
+        ["_n_tokens", "_time_fields", "url", "traffic", "ip"],
     ).withColumn("_epoch", L.epoch_from_fields(F.col("_time_fields")))
     reason = F.when(F.col("_n_tokens") < L.MIN_TOKENS, F.lit(L.TOO_FEW_FIELDS)).when(
         F.col("_epoch").isNull(), F.lit(L.BAD_TIMESTAMP)
@@ -192,7 +197,7 @@ def staged_fields(log: DataFrame, zone: str = SITE_ZONE) -> DataFrame:
             "datetime": L.site_datetime(F.timestamp_seconds("_epoch"), zone),
             "stage_reason": reason,
         }
-    ).drop("_tokens", "_n_tokens", "_time_fields", "_epoch")
+    ).drop("_n_tokens", "_time_fields", "_epoch")
     return settle(staged, ["datetime", "url", "traffic", "ip", "stage_reason"])
 
 

@@ -4,7 +4,9 @@ import os
 
 import pytest
 
+from coursepulse.operators.parse import staged_fields
 from coursepulse.plans import analytics, behaviour, ingest, quality, reports
+from coursepulse.sources import tables
 
 
 def _plan(df):
@@ -61,5 +63,10 @@ def test_log_times_are_checked_and_cut_once(spark, small):
     assert plan.count("RLIKE") == 1
 
 
+def test_staging_joins_each_log_time_once(spark, small):
+    plan = staged_fields(tables.access_log(spark, small))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("concat(") == 1
+
+
 def test_data_root_has_three_scales(data_root):
     assert {"sf0.001", "sf0.01", "sf0.1"} <= set(os.listdir(data_root))
