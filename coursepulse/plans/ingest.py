log_to_leaderboard_job: read the raw log once for the staged text and its rejects

Symptom: the first pass of the chain read and parsed the whole raw log twice, for the rejects and for the staged text.
Evidence: in 0.05 GB of log, two stages read the same 1,264,988 lines and used 7 and 8 s of tasks.
Fix: the parsed fields stay on disk between the two writes and are dropped after them; format_job does the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1269 -> 643 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 3.06 -> 3.07 GB, longest task 47 -> 16 s, peak JVM execution memory of a task 239 -> 239 MB; at 6 GB of input CPU 6306 -> 2237 s, shuffle 0.50 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 18.28 -> 18.29 GB, longest task 78 -> 28 s, peak JVM execution memory of a task 340 -> 340 MB; with hot keys, at 1 GB of input CPU 1258 -> 533 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 3.06 -> 3.07 GB, longest task 44 -> 14 s, peak JVM execution memory of a task 239 -> 239 MB.

@@ -2,13 +2,15 @@
 
 Each job writes its tables under an output folder it is given and returns the
 result read back from storage, so what callers see is what was written.
-The raw log is parsed once per output table: the clean rows (with the
-address lookup) and the rejects are two scans of the input rather than one
-cached copy of it, which keeps memory flat at any input size.
+The clean rows (with the address lookup) and the rejects are two scans of the
+input rather than one copy of it held in memory, which keeps memory flat at any
+input size. Only the first pass of the two-step ingest keeps its few short
+fields, on disk, so that it reads the raw log once.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,14 +64,17 @@ def format_logs(log: DataFrame, out: str, zone: str = SITE_ZONE, strict: bool =
     time; ``out/rejects`` for the others (too_few_fields or bad_timestamp).
 
     With ``strict``, a rejected line fails the job before the text is written."""
-    fields = staged_fields(log, zone)
-    logstore.write_rejects(
-        fields.where(F.col("stage_reason").isNotNull()).select("line", F.col("stage_reason").alias("reason")),
-        f"{out}/rejects",
-    )
-    if strict:
-        refuse_rejects(log.sparkSession, f"{out}/rejects")
-    staged_text(fields.where(F.col("stage_reason").isNull())).write.mode("overwrite").text(f"{out}/staged")
+    bad = F.col("stage_reason").isNotNull()
+    fields = staged_fields(log, zone).select(
+        "datetime", "url", "traffic", "ip", "stage_reason", F.when(bad, F.col("line")).alias("line")
+    ).persist(StorageLevel.DISK_ONLY)
+    try:
+        logstore.write_rejects(fields.where(bad).select("line", F.col("stage_reason").alias("reason")), f"{out}/rejects")
+        if strict:
+            refuse_rejects(log.sparkSession, f"{out}/rejects")
+        staged_text(fields.where(~bad)).write.mode("overwrite").text(f"{out}/staged")
+    finally:
+        fields.unpersist(blocking=True)
 
 
 def format_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

@@ -37,6 +37,22 @@ def test_carriage_returns_and_empty_days_come_back_as_written(spark, scratch):
     assert [r.day for r in ingest.logstore.read_clean_log(spark, f"{scratch}/c/clean_log").collect()] == [""]
 
 
+def test_first_pass_reads_each_line_once(spark, scratch):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    lines = [(LINE.format(size=5, course=7, end=""),), ("broken",), (None,)]  # made up
+    log = spark.createDataFrame(spark.sparkContext.parallelize(lines, 2).map(counted), "line string")
+    ingest.format_logs(log, scratch)
+    assert read.value == len(lines)
+    assert [r.value for r in spark.read.text(f"{scratch}/staged").collect()] == ["2024-03-01 10:00:00\thttp://h/article/7\t5\t1.1.1.1"]
+    rejects = ingest.logstore.read_rejects(spark, f"{scratch}/rejects").collect()
+    assert {tuple(r) for r in rejects} == {("broken", "too_few_fields"), (None, "bad_timestamp")}
+
+
 def test_whole_chain_agrees_with_publishing_every_day(spark, small):
     boards = {r.day: json.loads(r.leaderboard) for r in chain.log_to_leaderboard_job(spark, small).collect()}
     stored = {r.day: json.loads(r.leaderboard) for r in publish.publish_all_leaderboards(spark, small).collect()}
